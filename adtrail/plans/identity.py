@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.ids import primary_id, typed_ids
 from adtrail.operators import identity as I
+from adtrail.plans import sql_parts as SQL
 from adtrail.plans.inputs import Inputs
 
 
@@ -46,3 +47,35 @@ def identity_component_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = Inputs(spark, tables_dir).log
     return I.identity_component_sizes(log, I.log_components(log)).select(
         "n_ids", "components", F.col("log_rows"))
+
+
+# ---------------------------------------------------------------------------------------------
+# The same results stated in plain SQL over the stored tables (DuckDB dialect).
+
+WITH_PRIMARY_ID_SQL = f"SELECT sessionid, requestmode, {SQL.PRIMARY_ID} AS user_id FROM ad_log"
+WITH_ALL_IDS_SQL = f"SELECT sessionid, requestmode, {SQL.TYPED_IDS} AS ids FROM ad_log"
+IDENTITY_VERTICES_SQL = f"SELECT DISTINCT unnest({SQL.TYPED_IDS}) AS id FROM ad_log"
+IDENTITY_EDGES_SQL = f"""SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst
+FROM (SELECT {SQL.TYPED_IDS} AS ids FROM ad_log) WHERE len(ids) > 0"""
+
+
+def connected_components_sql(source: str = "ad_log") -> str:
+    return f"WITH RECURSIVE {SQL.components_ctes(source)} SELECT id, component FROM comps"
+
+
+def attach_component_sql(source: str = "ad_log") -> str:
+    return f"""WITH RECURSIVE {SQL.components_ctes(source)},
+rows AS (SELECT sessionid, requestmode, {SQL.TYPED_IDS} AS ids FROM {source})
+SELECT r.sessionid, r.requestmode, r.ids[1] AS first_id, c.component AS user_id
+FROM rows r JOIN comps c ON r.ids[1] = c.id WHERE len(r.ids) > 0"""
+
+
+CONNECTED_COMPONENTS_SQL = connected_components_sql()
+ATTACH_COMPONENT_SQL = attach_component_sql()
+IDENTITY_COMPONENT_SIZES_SQL = f"""WITH RECURSIVE {SQL.components_ctes()},
+rows AS (SELECT ({SQL.TYPED_IDS})[1] AS first_id FROM ad_log),
+per_rows AS (SELECT c.component, count(*) AS n FROM rows r JOIN comps c ON r.first_id = c.id
+             GROUP BY c.component),
+sizes AS (SELECT component, count(*) AS n_ids FROM comps GROUP BY component)
+SELECT s.n_ids, count(*) AS components, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS log_rows
+FROM sizes s LEFT JOIN per_rows p ON s.component = p.component GROUP BY s.n_ids"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.operators.quality import repeated_rows
+from adtrail.plans import sql_parts as SQL
 from adtrail.plans.inputs import Inputs
+from adtrail.schema import LOG_COLUMNS
 from adtrail.session import fresh_path
 from adtrail.sources import dictionaries as D
 from adtrail.sources import raw_log as RL
@@ -50,3 +52,24 @@ def read_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log rows that occur more than once with every column equal."""
     return repeated_rows(Inputs(spark, tables_dir).log)
+
+
+# ---------------------------------------------------------------------------------------------
+# The same results stated in plain SQL over the stored tables (DuckDB dialect).
+
+READ_RAW_LOG_SQL = f"SELECT line_id, {SQL.split_line()} AS fields FROM ad_log_lines"
+DROP_SHORT_RECORDS_SQL = f"SELECT * FROM ({READ_RAW_LOG_SQL}) WHERE len(fields) >= 85"
+INGEST_REJECTED_LINES_SQL = f"""SELECT line_id, file, line_no, n_fields FROM
+ (SELECT line_id, file, line_no, CAST(len({SQL.split_line()}) AS INTEGER) AS n_fields
+  FROM ad_log_lines) WHERE n_fields < 85"""
+INGEST_LOG_TO_PARQUET_SQL = f"SELECT * EXCLUDE (line_id) FROM {SQL.typed_lines()}"
+READ_APP_DICT_SQL = f"SELECT * FROM {SQL.APPS}"
+APP_DICT_CONFLICTS_SQL = f"""SELECT f[5] AS appid, count(DISTINCT f[2]) AS n_names,
+  arg_max(f[2], line_no) AS kept_name
+FROM (SELECT line_no, string_split(regexp_replace(line, {SQL.CR_END}, ''), {SQL.TAB}) AS f
+      FROM app_dict)
+WHERE len(f) >= 5 GROUP BY f[5] HAVING count(DISTINCT f[2]) >= 2"""
+READ_STOPWORDS_SQL = f"SELECT * FROM {SQL.STOP_WORDS}"
+_ALL_COLUMNS = ", ".join(f'"{c}"' for c in LOG_COLUMNS)
+REPEATED_LOG_ROWS_SQL = f"""SELECT sessionid, requestmode, requestdate, count(*) AS copies
+FROM ad_log GROUP BY {_ALL_COLUMNS} HAVING count(*) > 1"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adtrail.operators import identity as I
 from adtrail.operators import profiles as P
+from adtrail.plans import sql_parts as SQL
 from adtrail.plans.inputs import Inputs
 from adtrail.sinks import stores as S
 
@@ -112,3 +113,56 @@ def profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
             .join(matched, "user_id", "left")
             .select("user_id", "prev_rowkey", "prev_dt", "tag", "old_weight", "new_weight",
                     change.alias("change")))
+
+
+# ---------------------------------------------------------------------------------------------
+# The same results stated in plain SQL over the stored tables (DuckDB dialect).
+
+def device_profiles_sql(source: str = "ad_log") -> str:
+    """Device profiles over ``source``, a relation of typed log rows."""
+    base = f"(SELECT *, {SQL.PRIMARY_ID} AS user_id FROM {source} WHERE {SQL.HAS_ID})"
+    return f"""SELECT user_id, tag, CAST(sum(weight) AS BIGINT) AS weight
+FROM ({SQL.tag_rows('user_id', SQL.enriched_log(base))}) GROUP BY user_id, tag"""
+
+
+def _unified_ctes(source: str = "ad_log") -> str:
+    base = f"(SELECT *, ({SQL.TYPED_IDS})[1] AS first_id FROM {source} WHERE len({SQL.TYPED_IDS}) > 0)"
+    return f"""{SQL.components_ctes(source)},
+person_tags AS (
+  SELECT c.component AS user_id, x.tag, CAST(sum(x.weight) AS BIGINT) AS weight
+  FROM ({SQL.tag_rows('first_id', SQL.enriched_log(base))}) x JOIN comps c ON x.first_id = c.id
+  GROUP BY c.component, x.tag),
+members AS (SELECT component AS user_id, list(id ORDER BY id) AS ids FROM comps GROUP BY component),
+packed AS (SELECT user_id, map_from_entries(list({{'k': tag, 'v': weight}} ORDER BY tag)) AS tags
+           FROM person_tags GROUP BY user_id),
+profiles AS (SELECT m.user_id, m.ids, p.tags FROM members m LEFT JOIN packed p ON m.user_id = p.user_id)"""
+
+
+def unified_profiles_sql(source: str = "ad_log") -> str:
+    return f"WITH RECURSIVE {_unified_ctes(source)} SELECT * FROM profiles"
+
+
+DEVICE_PROFILES_SQL = device_profiles_sql()
+UNIFIED_PROFILES_SQL = unified_profiles_sql()
+AUDIENCE_BY_TAG_SQL = f"""WITH RECURSIVE {_unified_ctes()}
+SELECT tag, count(*) AS people, CAST(sum(weight) AS BIGINT) AS weight FROM person_tags GROUP BY tag"""
+
+_ITEM = "'(?s)^(.*),([+-]?[0-9]+)$'"
+READ_PROFILE_HISTORY_SQL = f"""SELECT rowkey, dt, item, CAST(sum(w) AS BIGINT) AS weight FROM (
+  SELECT rowkey, dt, regexp_extract(raw, {_ITEM}, 1) AS item,
+         TRY_CAST(regexp_extract(raw, {_ITEM}, 2) AS BIGINT) AS w
+  FROM (SELECT rowkey, dt, unnest(string_split(regexp_extract(tags, '(?s)^\\((.*)\\)$', 1), '),(')) AS raw
+        FROM (SELECT DISTINCT rowkey, dt, tags FROM profile_history WHERE tags <> '')))
+WHERE w IS NOT NULL GROUP BY rowkey, dt, item"""
+
+
+def profile_history_merge_sql(dt: str = SNAPSHOT_DAY) -> str:
+    """The store after writing day ``dt``: other days unchanged, day ``dt`` replaced."""
+    return f"""WITH RECURSIVE {_unified_ctes()}
+SELECT rowkey, dt, tags FROM profile_history WHERE dt IS DISTINCT FROM '{dt}'
+UNION ALL
+SELECT user_id AS rowkey, '{dt}' AS dt, {SQL.profile_text_sql('tags', 'ids')} AS tags FROM profiles"""
+
+
+def unified_profile_snapshot_sql(dt: str = SNAPSHOT_DAY) -> str:
+    return f"WITH RECURSIVE {_unified_ctes()} SELECT *, DATE '{dt}' AS dt FROM profiles"

@@ -13,6 +13,7 @@ from adtrail.operators import measures as MO
 from adtrail.operators import reports as R
 from adtrail.operators import lookups as L
 from adtrail.plans.inputs import Inputs
+from adtrail.plans.sql_parts import APPS, kpi_sql
 from adtrail.sinks.files import read_json_partitioned, write_json, write_json_partitioned
 from adtrail.sinks.stores import write_table
 from adtrail.session import fresh_path
@@ -184,3 +185,72 @@ def city_counts_to_partitioned_json(spark: SparkSession, tables_dir: str, out: s
     by = ["provincename", "cityname"]
     write_json_partitioned(R.city_counts(Inputs(spark, tables_dir).log), path, by, mode)
     return read_json_partitioned(CITY_COUNTS_SCHEMA, path, by, spark)
+
+
+# ---------------------------------------------------------------------------------------------
+# The same results stated in plain SQL over the stored tables (DuckDB dialect).
+
+REGION_REPORT_SQL = kpi_sql("provincename, cityname")
+REGION_REPORT_EXCLUSIVE_SQL = kpi_sql("provincename, cityname", rules="exclusive")
+REGION_REPORT_PREVIEW_SQL = f"""SELECT * FROM ({REGION_REPORT_SQL})
+ORDER BY raw_requests ASC, valid_requests DESC, provincename, cityname LIMIT 20"""
+
+_FILLED_FROM_DICT = f"""(SELECT l.* REPLACE (CASE WHEN l.appname <> '' THEN l.appname
+                                       ELSE coalesce(d.appname, '其他') END AS appname)
+ FROM ad_log l LEFT JOIN {APPS} d ON l.appid = d.appid)"""
+
+FILL_APP_NAME_SQL = f"SELECT sessionid, requestmode, appid, appname FROM {_FILLED_FROM_DICT}"
+APP_REPORT_SQL = kpi_sql("appname", _FILLED_FROM_DICT, "exclusive")
+
+_LOOKUP_UPDATES = f"""(SELECT f[5] AS lookup_key, arg_max(f[1], line_no) AS lookup_value
+ FROM (SELECT line_no, string_split(regexp_replace(line, '\\r$', ''), chr(9)) AS f FROM app_dict)
+ WHERE len(f) >= 5 GROUP BY f[5])"""
+
+UPSERT_APP_LOOKUP_SQL = f"""SELECT a.lookup_key, a.lookup_value FROM app_lookup a
+ANTI JOIN {_LOOKUP_UPDATES} u ON a.lookup_key = u.lookup_key
+UNION ALL SELECT lookup_key, lookup_value FROM {_LOOKUP_UPDATES}"""
+
+
+def _filled_from_lookup(lookup: str) -> str:
+    return f"""(SELECT l.* REPLACE (CASE WHEN l.appname <> '' THEN l.appname
+                                     ELSE u.lookup_value END AS appname)
+ FROM ad_log l LEFT JOIN {lookup} u ON l.appid = u.lookup_key)"""
+
+
+FILL_APP_NAME_FROM_LOOKUP_SQL = (
+    f"SELECT sessionid, requestmode, appid, appname FROM {_filled_from_lookup('app_lookup')}")
+APP_REPORT_FROM_LOOKUP_SQL = kpi_sql(
+    "appname", _filled_from_lookup(f"({UPSERT_APP_LOOKUP_SQL})"), "exclusive")
+
+CHANNEL_REPORT_SQL = kpi_sql("adplatformproviderid", rules="exclusive")
+CARRIER_REPORT_SQL = kpi_sql("CASE WHEN ispname <> '' THEN ispname ELSE '其他' END AS ispname",
+                             rules="exclusive")
+KPI_REPORT_BY_DAY_SQL = kpi_sql("substr(requestdate, 1, 10) AS day")
+KPI_REPORT_BY_KEYS_SQL = kpi_sql("client, networkmannername")
+
+REQUEST_MEASURES_SQL = """SELECT sessionid, requestmode, processnode,
+  CAST(requestmode = 1 AND processnode >= 1 AS INTEGER) AS raw_request,
+  CAST(requestmode = 1 AND processnode >= 2 AS INTEGER) AS valid_request,
+  CAST(requestmode = 1 AND processnode >= 3 AS INTEGER) AS ad_request
+FROM ad_log"""
+
+AUCTION_MEASURES_SQL = """SELECT sessionid, requestmode,
+  CAST(iseffective = 1 AND isbilling = 1 AND isbid = 1 AS INTEGER) AS bid,
+  CAST(iseffective = 1 AND isbilling = 1 AND iswin = 1 AND adorderid <> 0 AS INTEGER) AS win,
+  CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1 THEN adpayment / 1000.0 ELSE 0.0 END
+    AS ad_cost,
+  CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1 THEN winprice / 1000.0 ELSE 0.0 END
+    AS ad_spend
+FROM ad_log"""
+
+DELIVERY_MEASURES_SQL = """SELECT sessionid, requestmode,
+  CAST(requestmode = 2 AND iseffective = 1 AS INTEGER) AS impression,
+  CAST(requestmode = 3 AND iseffective = 1 AS INTEGER) AS click
+FROM ad_log"""
+
+CITY_ROW_COUNTS_SQL = """SELECT provincename, cityname, count(*) AS count
+FROM ad_log GROUP BY provincename, cityname"""
+CITY_COUNTS_SQL = """SELECT provincename, cityname, count(cityname) AS counts
+FROM ad_log GROUP BY provincename, cityname"""
+CITY_COUNTS_SORTED_SQL = f"""SELECT * FROM ({CITY_COUNTS_SQL})
+ORDER BY counts DESC, provincename, cityname"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators.tags import custom_tag, tag_events as run_taggers, tag_events_custom as run_custom
+from adtrail.plans import sql_parts as SQL
 from adtrail.plans.inputs import Inputs
 
 
@@ -83,3 +84,24 @@ def top_keyword_tags(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
     """The ``k`` keyword tags emitted most often."""
     from adtrail.operators.profiles import top_tags
     return top_tags(tag_keywords(spark, tables_dir), k)
+
+
+# ---------------------------------------------------------------------------------------------
+# The same results stated in plain SQL over the stored tables (DuckDB dialect).
+
+def _tag_sql(taggers: list[str] | None) -> str:
+    return f"SELECT * FROM ({SQL.tag_rows('sessionid, requestmode', SQL.enriched_log(), taggers)})"
+
+
+TAG_AD_SLOT_SQL = _tag_sql(["ad_slot"])
+TAG_APP_SQL = _tag_sql(["app"])
+TAG_CHANNEL_SQL = _tag_sql(["channel"])
+TAG_OS_SQL = _tag_sql(["os"])
+TAG_NETWORK_SQL = _tag_sql(["network"])
+TAG_CARRIER_SQL = _tag_sql(["carrier"])
+TAG_KEYWORDS_SQL = _tag_sql(["keywords"])
+TAG_REGION_SQL = _tag_sql(["region"])
+TAG_BUSINESS_AREA_SQL = _tag_sql(["business_area"])
+TAG_EVENTS_SQL = _tag_sql(None)
+TOP_KEYWORD_TAGS_SQL = f"""SELECT tag, CAST(sum(weight) AS BIGINT) AS weight
+FROM ({TAG_KEYWORDS_SQL}) GROUP BY tag ORDER BY weight DESC, tag LIMIT 100"""

@@ -137,7 +137,8 @@ def merge_components(previous: DataFrame | None, new_rows: DataFrame) -> DataFra
     edges = new_edges.unionByName(
         affected.select(F.col("id").alias("src"), F.col("component").alias("dst")))
     vertices = new_ids.unionByName(affected.select("id")).distinct()
-    return untouched.unionByName(I.connected_components(vertices, edges))
+    return (untouched.select("id", "component")
+            .unionByName(I.connected_components(vertices, edges)))
 
 
 def run_identity_components(spark: SparkSession, landing: str, schema, checkpoint: str,
