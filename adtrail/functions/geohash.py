@@ -3,12 +3,12 @@
 A geohash halves the longitude and latitude ranges alternately, longitude first, taking bit 1
 when the value is at or above the midpoint, and writes each 5 bits as one base-32 character.
 Halving ``n`` times is the same as scaling the value into ``[0, 2**n)`` and flooring, so each
-coordinate becomes an integer; the two integers are bit-interleaved and the result is spelled
-out 5 bits at a time.  Points outside the valid range, NaN included, have no cell.
+coordinate becomes an integer.  The two integers are bit-interleaved, the code is written in
+base 32 with ``conv`` and its digits are mapped to the geohash alphabet with ``translate``.
+Points outside the valid range, NaN included, have no cell.
 
-The interleaving and the spelling are ``aggregate`` and ``transform`` over bit positions, so
-each coordinate occurs once in the expression.  That keeps the expression small when the
-optimizer copies it, for example into a filter pushed below it.
+Each coordinate occurs once per bit in the expression; generated code evaluates such repeated
+subexpressions once per row.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.parse import lenient_double
 
-# The geohash base-32 alphabet (digits and lower-case letters without a, i, l, o).
+# The geohash base-32 alphabet (digits and lower-case letters without a, i, l, o), and the
+# digits `conv` writes in base 32.
 BASE32 = "0123456789bcdefghjkmnpqrstuvwxyz"
+CONV_DIGITS = "0123456789abcdefghijklmnopqrstuv"
 
 
 def _cell_index(value: Column, low: float, span: float, bits: int) -> Column:
@@ -27,46 +29,60 @@ def _cell_index(value: Column, low: float, span: float, bits: int) -> Column:
     return F.least(scaled, F.lit((1 << bits) - 1)).cast("long")
 
 
-def _shl(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftleft", value, bits)
-
-
-def _shr(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftright", value, bits)
-
-
-def _spread(index: Column, bits: int, offset: int) -> Column:
+def _interleave(index: Column, bits: int, offset: int) -> Column:
     """Bit ``i`` of ``index`` moved to position ``2 * i + offset``."""
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(bits - 1)), F.lit(0).cast("long"),
-        lambda acc, i: acc.bitwiseOR(_shl(_shr(index, i).bitwiseAND(1), i * 2 + offset)))
+    out = None
+    for i in range(bits):
+        bit = F.shiftleft(F.shiftright(index, i).bitwiseAND(1), 2 * i + offset)
+        out = bit if out is None else out.bitwiseOR(bit)
+    return out
 
 
-def geohash(lat: Column, lon: Column, precision: int = 6) -> Column:
-    """The geohash of ``(lat, lon)`` in degrees with ``precision`` characters; NULL when the
-    point is out of range or NaN."""
+def _layout(precision: int) -> tuple[int, int, int]:
     if not 1 <= precision <= 12:
         raise ValueError("precision must be between 1 and 12")
     total = 5 * precision
-    lon_bits, lat_bits = (total + 1) // 2, total // 2
     # The most significant bit is a longitude bit, so longitude takes the odd positions when
     # the total is even.
-    lon_offset = 1 if total % 2 == 0 else 0
-    code = (_spread(_cell_index(lon, -180.0, 360.0, lon_bits), lon_bits, lon_offset)
-            .bitwiseOR(_spread(_cell_index(lat, -90.0, 180.0, lat_bits), lat_bits,
-                               1 - lon_offset)))
-    chars = F.transform(
-        F.sequence(F.lit(precision - 1), F.lit(0), F.lit(-1)),
-        lambda k: F.substring(F.lit(BASE32),
-                              (_shr(code, k * 5).bitwiseAND(31) + 1).cast("int"), 1))
-    valid = ~F.isnan(lat) & ~F.isnan(lon) & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
-    return F.when(valid, F.array_join(chars, ""))
+    return (total + 1) // 2, total // 2, 1 if total % 2 == 0 else 0
+
+
+def _valid(lat: Column, lon: Column) -> Column:
+    return ~F.isnan(lat) & ~F.isnan(lon) & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
+
+
+def _spell(x: Column, y: Column, precision: int) -> Column:
+    lon_bits, lat_bits, lon_offset = _layout(precision)
+    code = _interleave(x, lon_bits, lon_offset).bitwiseOR(_interleave(y, lat_bits, 1 - lon_offset))
+    digits = F.lpad(F.conv(code.cast("string"), 10, 32), precision, "0")
+    return F.translate(F.lower(digits), CONV_DIGITS, BASE32)
+
+
+def geohash(lat: Column, lon: Column, precision: int = 6) -> Column:
+    """The geohash of ``(lat, lon)`` in degrees with ``precision`` characters; NULL when the
+    point is out of range or NaN.  As one expression; ``add_geohash`` is faster on tables."""
+    lon_bits, lat_bits, _ = _layout(precision)
+    x = _cell_index(lon, -180.0, 360.0, lon_bits)
+    y = _cell_index(lat, -90.0, 180.0, lat_bits)
+    return F.when(_valid(lat, lon), _spell(x, y, precision))
 
 
 def add_geohash(df: DataFrame, lat: Column, lon: Column, out: str = "geohash",
                 precision: int = 6) -> DataFrame:
-    """``df`` plus column ``out`` holding the geohash of ``(lat, lon)``."""
-    return df.withColumn(out, geohash(lat, lon, precision))
+    """``df`` plus column ``out`` holding the geohash of ``(lat, lon)``.
+
+    The coordinates and then their cell indices are computed in projections of their own:
+    the spelling refers to each index once per bit, so Spark keeps the projections apart and
+    parses every coordinate once per row."""
+    lon_bits, lat_bits, _ = _layout(precision)
+    t_lat, t_lon, t_x, t_y = "__geohash_lat", "__geohash_lon", "__geohash_x", "__geohash_y"
+    staged = df.withColumn(t_lat, lat).withColumn(t_lon, lon)
+    la, lo = F.col(t_lat), F.col(t_lon)
+    staged = (staged
+              .withColumn(t_x, F.when(_valid(la, lo), _cell_index(lo, -180.0, 360.0, lon_bits)))
+              .withColumn(t_y, F.when(_valid(la, lo), _cell_index(la, -90.0, 180.0, lat_bits))))
+    spelled = F.when(F.col(t_x).isNotNull(), _spell(F.col(t_x), F.col(t_y), precision))
+    return staged.withColumn(out, spelled).drop(t_lat, t_lon, t_x, t_y)
 
 
 def parsed_coordinates() -> tuple[Column, Column]:

@@ -1,9 +1,15 @@
 """Lenient number parsing, as Column expressions.
 
 Raw log fields are text.  A field that does not parse as a number becomes 0 instead of failing
-the job, and the accepted grammar is that of the JVM's integer and double parsers, so a value
-such as ``' 12'`` is a valid double but not a valid int.  Spark's own casts are more generous
-(they trim, and accept ``inf`` and ``nan``), so each cast is guarded by the stricter grammar.
+the job, and the accepted grammar is that of the JVM's integer and double parsers, so
+``' 12'`` is a valid double but not a valid int.
+
+Spark's own casts use the same parsers with two extras, which are undone here:
+* an int cast also accepts blanks and control characters around the digits;
+* a double cast also accepts ``inf``, ``infinity`` and ``nan`` in any case, where the JVM
+  takes only ``Infinity`` and ``NaN``.
+Both checks are cheap character tests; the pattern match runs only for the rare non-finite
+doubles, so parsing stays a plain cast on the hot path.
 """
 
 from __future__ import annotations
@@ -11,30 +17,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An int: optional sign, ASCII digits, nothing else (no spaces, no decimal point).
-INT_PATTERN = r"^[+-]?[0-9]+\z"
-
-# A double after trimming control characters and spaces: NaN, Infinity, a decimal number with
-# optional exponent and type suffix, or a hexadecimal floating-point literal.
-DOUBLE_PATTERN = (
-    r"^[+-]?(NaN|Infinity|"
-    r"(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)|"
-    r"(0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?))\z"
-)
-
 # Characters the JVM trims around a double: everything up to and including the space.
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_LOOSE_SPECIAL = r"(?i)^[+-]?(inf|infinity|nan)\z"
+_JVM_SPECIAL = r"^[+-]?(Infinity|NaN)\z"
+
+
+def _unpadded(c: Column) -> Column:
+    """True when the first and last characters are printable (above the space)."""
+    return (F.ascii(c) > 32) & (F.ascii(F.substring(c, -1, 1)) > 32)
 
 
 def lenient_int(c: Column) -> Column:
     """Parse text as a 32-bit int; anything else, an out-of-range value included, gives 0."""
-    return F.when(c.rlike(INT_PATTERN), F.coalesce(c.try_cast("int"), F.lit(0))).otherwise(F.lit(0))
+    value = c.try_cast("int")
+    return F.when(value.isNotNull() & _unpadded(c), value).otherwise(F.lit(0))
 
 
 def lenient_double(c: Column) -> Column:
     """Parse text as a double with surrounding blanks allowed; anything else gives 0.0."""
-    trimmed = F.regexp_replace(c, _EDGE_CONTROL, "")
-    return (
-        F.when(trimmed.rlike(DOUBLE_PATTERN), F.coalesce(trimmed.try_cast("double"), F.lit(0.0)))
-        .otherwise(F.lit(0.0))
-    )
+    value = c.try_cast("double")
+    non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    text = F.regexp_replace(c, _EDGE_CONTROL, "")
+    loosely_spelled = text.rlike(_LOOSE_SPECIAL) & ~text.rlike(_JVM_SPECIAL)
+    return (F.when(value.isNull(), F.lit(0.0))
+            .when(non_finite & loosely_spelled, F.lit(0.0))
+            .otherwise(value))

@@ -18,10 +18,10 @@ def with_dict_name(log: DataFrame, apps: DataFrame) -> DataFrame:
     return lookup_join(log, lookup, "appid", "left")
 
 
-def filled_app_name(default: Column | None = F.lit(OTHER)) -> Column:
+def filled_app_name(default: str | None = OTHER) -> Column:
     """The row's own non-empty app name, else the dictionary name, else ``default``."""
     own = F.when(F.col("appname") != "", F.col("appname"))
-    parts = [own, F.col(_DICT_NAME)] + ([default] if default is not None else [])
+    parts = [own, F.col(_DICT_NAME)] + ([F.lit(default)] if default is not None else [])
     return F.coalesce(*parts)
 
 
