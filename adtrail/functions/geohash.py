@@ -29,13 +29,10 @@ def _cell_index(value: Column, low: float, span: float, bits: int) -> Column:
     return F.least(scaled, F.lit((1 << bits) - 1)).cast("long")
 
 
-def _interleave(index: Column, bits: int, offset: int) -> Column:
-    """Bit ``i`` of ``index`` moved to position ``2 * i + offset``."""
-    out = None
-    for i in range(bits):
-        bit = F.shiftleft(F.shiftright(index, i).bitwiseAND(1), 2 * i + offset)
-        out = bit if out is None else out.bitwiseOR(bit)
-    return out
+def _interleave_sql(index: str, bits: int, offset: int) -> str:
+    """SQL moving bit ``i`` of column ``index`` to position ``2 * i + offset``."""
+    return " | ".join(f"shiftleft(shiftright({index}, {i}) & 1, {2 * i + offset})"
+                      for i in range(bits))
 
 
 def _layout(precision: int) -> tuple[int, int, int]:
@@ -47,24 +44,19 @@ def _layout(precision: int) -> tuple[int, int, int]:
     return (total + 1) // 2, total // 2, 1 if total % 2 == 0 else 0
 
 
-def _valid(lat: Column, lon: Column) -> Column:
+def valid_point(lat: Column, lon: Column) -> Column:
+    """True for a point with a cell: latitude and longitude in range and not NaN."""
     return ~F.isnan(lat) & ~F.isnan(lon) & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
 
 
-def _spell(x: Column, y: Column, precision: int) -> Column:
+def _spell_sql(x: str, y: str, precision: int) -> str:
+    """SQL spelling the cell of integer indices ``x`` (longitude) and ``y`` (latitude).  It is
+    written as one SQL expression so that building it costs a single call into Spark."""
     lon_bits, lat_bits, lon_offset = _layout(precision)
-    code = _interleave(x, lon_bits, lon_offset).bitwiseOR(_interleave(y, lat_bits, 1 - lon_offset))
-    digits = F.lpad(F.conv(code.cast("string"), 10, 32), precision, "0")
-    return F.translate(F.lower(digits), CONV_DIGITS, BASE32)
-
-
-def geohash(lat: Column, lon: Column, precision: int = 6) -> Column:
-    """The geohash of ``(lat, lon)`` in degrees with ``precision`` characters; NULL when the
-    point is out of range or NaN.  As one expression; ``add_geohash`` is faster on tables."""
-    lon_bits, lat_bits, _ = _layout(precision)
-    x = _cell_index(lon, -180.0, 360.0, lon_bits)
-    y = _cell_index(lat, -90.0, 180.0, lat_bits)
-    return F.when(_valid(lat, lon), _spell(x, y, precision))
+    code = (f"({_interleave_sql(x, lon_bits, lon_offset)}) | "
+            f"({_interleave_sql(y, lat_bits, 1 - lon_offset)})")
+    digits = f"lpad(conv(cast({code} AS STRING), 10, 32), {precision}, '0')"
+    return f"translate(lower({digits}), '{CONV_DIGITS}', '{BASE32}')"
 
 
 def add_geohash(df: DataFrame, lat: Column, lon: Column, out: str = "geohash",
@@ -76,12 +68,13 @@ def add_geohash(df: DataFrame, lat: Column, lon: Column, out: str = "geohash",
     parses every coordinate once per row."""
     lon_bits, lat_bits, _ = _layout(precision)
     t_lat, t_lon, t_x, t_y = "__geohash_lat", "__geohash_lon", "__geohash_x", "__geohash_y"
-    staged = df.withColumn(t_lat, lat).withColumn(t_lon, lon)
+    staged = df.withColumns({t_lat: lat, t_lon: lon})
     la, lo = F.col(t_lat), F.col(t_lon)
-    staged = (staged
-              .withColumn(t_x, F.when(_valid(la, lo), _cell_index(lo, -180.0, 360.0, lon_bits)))
-              .withColumn(t_y, F.when(_valid(la, lo), _cell_index(la, -90.0, 180.0, lat_bits))))
-    spelled = F.when(F.col(t_x).isNotNull(), _spell(F.col(t_x), F.col(t_y), precision))
+    staged = staged.withColumns({
+        t_x: F.when(valid_point(la, lo), _cell_index(lo, -180.0, 360.0, lon_bits)),
+        t_y: F.when(valid_point(la, lo), _cell_index(la, -90.0, 180.0, lat_bits)),
+    })
+    spelled = F.when(F.col(t_x).isNotNull(), F.expr(_spell_sql(t_x, t_y, precision)))
     return staged.withColumn(out, spelled).drop(t_lat, t_lon, t_x, t_y)
 
 

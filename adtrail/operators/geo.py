@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions.business_areas import business_area_names, split_areas
-from adtrail.functions.geohash import add_log_geohash, parsed_coordinates
+from adtrail.functions.geohash import (add_geohash, add_log_geohash, parsed_coordinates,
+                                       valid_point)
 from adtrail.operators.joins import lookup_join
 
 
@@ -44,10 +45,12 @@ def unresolved_cells(log: DataFrame, cells: DataFrame, precision: int = 6) -> Da
     ``(lon, lat)`` of its rows as the point to look up.  The minimum is taken per task
     before the shuffle, so a very busy cell costs one row per task."""
     lat, lon = parsed_coordinates()
-    points = (add_log_geohash(log.select("lat", "long"), "geohash", precision)
-              .select("geohash", F.struct(lon.alias("lon"), lat.alias("lat")).alias("p"))
-              .filter(F.col("geohash").isNotNull())
-              .groupBy("geohash").agg(F.min("p").alias("p")))
+    # Out-of-range points have no cell; they are dropped on the parsed coordinates, which keeps
+    # the filter that Spark pushes to the scan small.
+    coords = (log.select(lat.alias("lat"), lon.alias("lon"))
+              .filter(valid_point(F.col("lat"), F.col("lon"))))
+    points = (add_geohash(coords, F.col("lat"), F.col("lon"), "geohash", precision)
+              .groupBy("geohash").agg(F.min(F.struct("lon", "lat")).alias("p")))
     resolved = cells.filter(F.col("areas") != "").select("geohash")
     return (points.join(resolved, "geohash", "left_anti")
             .select("geohash", "p.lon", "p.lat"))

@@ -16,7 +16,7 @@ from the first round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from adtrail.functions.ids import typed_ids
@@ -60,10 +60,10 @@ def _large_star(e: DataFrame) -> DataFrame:
     sym = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
     mins = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Repeated links are harmless to the small-star step, whose result is made distinct.
     return (sym.filter(F.col("v") > F.col("u"))
             .join(mins, "u")
-            .select(F.col("v").alias("a"), F.col("m").alias("b"))
-            .distinct())
+            .select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -85,19 +85,35 @@ def _is_star_forest(e: DataFrame) -> bool:
     return branching.unionByName(chained).isEmpty()
 
 
+def _checkpoint_with_digest(e: DataFrame) -> tuple[DataFrame, tuple]:
+    """Checkpoint ``e`` and return it with (edge count, XOR of edge hashes), gathered by the
+    checkpoint job itself rather than by another pass."""
+    obs = Observation()
+    stored = e.observe(obs, F.count(F.lit(1)).alias("n"),
+                       F.bit_xor(F.xxhash64("a", "b")).alias("h")).checkpoint()
+    metrics = obs.get
+    return stored, (metrics["n"], metrics["h"])
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label each vertex with the smallest vertex reachable from it, direction ignored.
 
     ``vertices`` has ``id``; ``edges`` has ``src`` and ``dst`` of the same type.  Returns
     ``(id, component)``, one row per vertex; a vertex without edges is its own component.
     Raises if the edges are not settled after ``max_rounds`` rounds.
+
+    The exact star-forest test runs only after a round that leaves the number of edges or
+    their digest unchanged - the sign of a settled graph - so most rounds need no extra pass,
+    and the answer never rests on the digest.
     """
     checkpoint_root(vertices.sparkSession)
-    e = _oriented(edges).checkpoint()
+    e, digest = _checkpoint_with_digest(_oriented(edges))
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
-        if _is_star_forest(e):
+        e, new_digest = _checkpoint_with_digest(_small_star(_large_star(e)))
+        settling = new_digest[0] == digest[0] or new_digest == digest
+        if settling and _is_star_forest(e):
             break
+        digest = new_digest
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     labels = e.select(F.col("a").alias("id"), F.col("b").alias("component"))

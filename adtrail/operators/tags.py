@@ -3,8 +3,9 @@
 Each tagger is a Column expression giving ``array<struct<tag, weight, word>>`` for a row; ``word``
 carries the raw keyword for keyword tags (NULL otherwise) so stop words can be removed after the
 tags are exploded.  All taggers run in one projection over one scan: their arrays are
-concatenated and exploded once, and the stop-word filter is a single anti-join against a small,
-size-checked table - no stop-word list passes through the driver.
+concatenated and exploded once, and the stop-word filter is a single anti-join against the
+stop-word table (broadcast when Spark knows it is small) - no stop-word list passes through
+the driver.
 
 Users can add taggers of their own: any Column of ``array<struct<tag string, weight int>>``.
 """
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.operators.geo import with_business_areas
-from adtrail.operators.joins import sized
 from adtrail.operators.lookups import with_dict_name
 from adtrail.operators.reports import OTHER
 
@@ -155,7 +155,7 @@ def remove_stop_words(tags: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop keyword tags whose word is a stop word.  Non-keyword tags have a NULL word and
     never match."""
     words = stop_words.select("word").filter(F.col("word").isNotNull()).distinct()
-    return tags.join(sized(words), "word", "left_anti")
+    return tags.join(words, "word", "left_anti")
 
 
 def tag_events(log: DataFrame, apps: DataFrame | None = None, stop_words: DataFrame | None = None,
