@@ -84,3 +84,12 @@ def compare(df, con, sql: str, ordered: bool = False) -> str | None:
         if a != b:
             return f"row differs: {a} vs {b}"
     return None
+
+
+def make_log(spark, rows: list[dict]):
+    """A typed log DataFrame from partial rows; unlisted columns are '' or 0."""
+    from adtrail.schema import LOG_FIELDS, LOG_SCHEMA
+
+    defaults = {"s": "", "i": 0, "d": 0.0}
+    full = [tuple(r.get(name, defaults[kind]) for name, kind in LOG_FIELDS) for r in rows]
+    return spark.createDataFrame(full, LOG_SCHEMA)
