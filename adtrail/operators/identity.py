@@ -40,11 +40,14 @@ def identity_vertices(log: DataFrame) -> DataFrame:
     return log.select(F.explode(typed_ids()).alias("id")).distinct()
 
 
+def _star_links(log: DataFrame) -> DataFrame:
+    ids = typed_ids()
+    return log.select(F.get(ids, 0).alias("src"), F.explode(ids).alias("dst"))
+
+
 def identity_edges(log: DataFrame) -> DataFrame:
     """A star per row from its first id to each of its ids, itself included; repeats collapse."""
-    ids = typed_ids()
-    return (log.select(F.get(ids, 0).alias("src"), F.explode(ids).alias("dst"))
-            .distinct())
+    return _star_links(log).distinct()
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
@@ -126,7 +129,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 def log_components(log: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Persons of the log: ``(id, component)`` for every typed device id."""
-    return connected_components(identity_vertices(log), identity_edges(log), max_rounds)
+    # The components job makes its edges distinct itself, after orienting them.
+    return connected_components(identity_vertices(log), _star_links(log), max_rounds)
 
 
 def attach_component(log: DataFrame, components: DataFrame,

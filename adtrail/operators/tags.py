@@ -116,11 +116,16 @@ def utf16_length(s: Column) -> Column:
 
 
 def keyword_tags() -> Column:
-    """``K`` + each ``|``-separated keyword of 3 to 8 UTF-16 units, repeats kept.  The raw word
-    rides along so stop words can be removed after exploding."""
+    """``K`` + each ``|``-separated keyword, repeats kept.  The raw word rides along: words of
+    the wrong length and stop words are removed after exploding (see ``keep_keyword``), where
+    the check runs in generated code rather than inside a lambda."""
     pieces = F.split(_text("keywords"), r"\|", -1)
-    kept = F.filter(pieces, lambda p: utf16_length(p).between(KEYWORD_MIN_LEN, KEYWORD_MAX_LEN))
-    return F.transform(kept, lambda p: _tag(F.concat(F.lit(KEYWORD), p), 1, p))
+    return F.transform(pieces, lambda p: _tag(F.concat(F.lit(KEYWORD), p), 1, p))
+
+
+def keep_keyword(word: Column) -> Column:
+    """True for a non-keyword tag (NULL word) or a keyword of 3 to 8 UTF-16 code units."""
+    return word.isNull() | utf16_length(word).between(KEYWORD_MIN_LEN, KEYWORD_MAX_LEN)
 
 
 def region_tags() -> Column:
@@ -181,7 +186,7 @@ def tag_events(log: DataFrame, apps: DataFrame | None = None, stop_words: DataFr
     tags = F.concat(*[TAGGERS[n][0]() for n in names]) if len(names) > 1 else TAGGERS[names[0]][0]()
     exploded = rows.select(*keep, F.inline(tags))
     if "stop_words" in needs:
-        exploded = remove_stop_words(exploded, stop_words)
+        exploded = remove_stop_words(exploded.filter(keep_keyword(F.col("word"))), stop_words)
     return exploded.select(*keep, "tag", "weight")
 
 

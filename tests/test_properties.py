@@ -138,3 +138,52 @@ def test_no_python_in_row_paths(spark, small):
 def test_dictionary_join_is_broadcast(spark, small):
     plan = _plan(reports.fill_app_name(spark, small))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def _java_double(v: float) -> str:
+    """Java's Double.toString for the values reports hold: decimal between 1e-3 and 1e7,
+    computerized scientific notation outside, always with a fractional digit."""
+    if v == 0:
+        return "0.0"
+    if 1e-3 <= abs(v) < 1e7:
+        text = repr(float(v))
+        return text if "." in text else text + ".0"
+    mantissa, exponent = f"{v:.16e}".split("e")
+    digits = repr(float(mantissa)).rstrip("0")
+    digits = digits + "0" if digits.endswith(".") else digits
+    shortest = repr(float(v))
+    if "e" in shortest:
+        m = shortest.split("e")[0]
+        digits = m if "." in m else m + ".0"
+    return f"{digits}E{int(exponent)}"
+
+
+def test_java_double_rule():
+    assert [_java_double(x) for x in (2.0, 1.0e7, 1.0e-4, 0.001, 18418.444, 1.5e8)] == \
+        ["2.0", "1.0E7", "1.0E-4", "0.001", "18418.444", "1.5E8"]
+
+
+def test_report_lines_print_every_group(spark, small):
+    from adtrail.schema import PRINT_ORDER
+
+    report = reports.region_report_exclusive(spark, small, show=False).collect()
+    expected = sorted(",".join([r.provincename, r.cityname]
+                               + [_java_double(float(r[c])) for c in PRINT_ORDER])
+                      for r in report)
+    got = sorted(r.line for r in reports.report_lines(spark, small).collect())
+    assert got == expected
+    app = reports.app_report(spark, small, show=False).collect()
+    expected = sorted(f"{r.appname} ： " + ",".join(_java_double(float(r[c])) for c in PRINT_ORDER)
+                      for r in app)
+    assert sorted(r.line for r in reports.app_report_lines(spark, small).collect()) == expected
+
+
+def test_large_values_print_in_scientific_form(spark):
+    from adtrail.operators.reports import report_lines as render
+    from adtrail.schema import MEASURE_COLUMNS as COLS
+
+    row = [("p", "c", 12345678, 0, 0, 0, 0, 0, 0, 0.0001, 2.5e7)]
+    df = spark.createDataFrame(row, "provincename string, cityname string, " + ", ".join(
+        f"{c} {'double' if c in ('ad_cost', 'ad_spend') else 'bigint'}" for c in COLS))
+    assert render(df, ["provincename", "cityname"]).first().line == \
+        "p,c,1.2345678E7,0.0,0.0,0.0,0.0,2.5E7,1.0E-4,0.0,0.0"
