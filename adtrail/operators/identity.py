@@ -88,14 +88,12 @@ def _is_star_forest(e: DataFrame) -> bool:
     return branching.unionByName(chained).isEmpty()
 
 
-def _checkpoint_with_digest(e: DataFrame) -> tuple[DataFrame, tuple]:
-    """Checkpoint ``e`` and return it with (edge count, XOR of edge hashes), gathered by the
-    checkpoint job itself rather than by another pass."""
+def _checkpoint_counted(e: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``e`` and return it with its row count, gathered by the checkpoint job
+    itself rather than by another pass."""
     obs = Observation()
-    stored = e.observe(obs, F.count(F.lit(1)).alias("n"),
-                       F.bit_xor(F.xxhash64("a", "b")).alias("h")).checkpoint()
-    metrics = obs.get
-    return stored, (metrics["n"], metrics["h"])
+    stored = e.observe(obs, F.count(F.lit(1)).alias("n")).checkpoint()
+    return stored, obs.get["n"]
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -105,18 +103,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ``(id, component)``, one row per vertex; a vertex without edges is its own component.
     Raises if the edges are not settled after ``max_rounds`` rounds.
 
-    The exact star-forest test runs only after a round that leaves the number of edges or
-    their digest unchanged - the sign of a settled graph - so most rounds need no extra pass,
-    and the answer never rests on the digest.
+    The exact star-forest test runs only after a round that leaves the number of edges
+    unchanged - a settled graph always does - so most rounds need no extra pass; the answer
+    rests on the exact test alone.
     """
     checkpoint_root(vertices.sparkSession)
-    e, digest = _checkpoint_with_digest(_oriented(edges))
+    e, count = _checkpoint_counted(_oriented(edges))
     for _ in range(max_rounds):
-        e, new_digest = _checkpoint_with_digest(_small_star(_large_star(e)))
-        settling = new_digest[0] == digest[0] or new_digest == digest
-        if settling and _is_star_forest(e):
+        e, new_count = _checkpoint_counted(_small_star(_large_star(e)))
+        if new_count == count and _is_star_forest(e):
             break
-        digest = new_digest
+        count = new_count
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     labels = e.select(F.col("a").alias("id"), F.col("b").alias("component"))
