@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtrail.schema import LOG_SCHEMA
+
 AD_LOG = "ad_log"
 AD_LOG_LINES = "ad_log_lines"
 APP_DICT = "app_dict"
@@ -18,13 +20,31 @@ GEO_RESPONSES = "geo_responses"
 PROFILE_HISTORY = "profile_history"
 
 
+# The stored tables' schemas.  Reading with a known schema skips the footer scan Spark would
+# otherwise run to infer it on every read.
+SCHEMAS = {
+    AD_LOG: LOG_SCHEMA,
+    AD_LOG_LINES: "line_id bigint, file string, line_no int, received_at timestamp_ntz, line string",
+    APP_DICT: "line_no bigint, line string",
+    APP_LOOKUP: "lookup_key string, lookup_value string",
+    STOP_WORDS: "word string",
+    GEO_CELLS: "geohash string, areas string",
+    GEO_RESPONSES: "geohash string, fetched_at timestamp_ntz, body string",
+    PROFILE_HISTORY: "rowkey string, dt string, tags string",
+}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, infer: bool = False) -> DataFrame:
+    """Read the Parquet table ``name`` from ``tables_dir``, with its known schema unless
+    ``infer`` is set or the table is not one of the known ones."""
+    reader = spark.read
+    if not infer and name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
