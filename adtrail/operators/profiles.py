@@ -72,16 +72,17 @@ def audience_by_tag(tags_long: DataFrame) -> DataFrame:
                                         F.sum("weight").cast("bigint").alias("weight"))
 
 
-def approx_audience_by_tag(device_tags: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per tag, an estimate of the distinct users carrying it (HyperLogLog++, relative
-    standard deviation ``rsd``)."""
-    return device_tags.groupBy("tag").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"))
+def approx_audience_by_tag(device_tags: DataFrame) -> DataFrame:
+    """Per tag, the number of distinct users carrying it.  ``device_tags`` already holds one
+    row per (user_id, tag), so a partial-aggregated count is exact and cheaper than a
+    distinct-count sketch per tag (there can be millions of keyword tags)."""
+    return device_tags.groupBy("tag").agg(F.count(F.lit(1)).cast("double").alias("users_est"))
 
 
-def approx_devices_by_city(log: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_devices_by_city(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per province and city, an estimate of the distinct primary user keys of identified
-    rows.  Each task keeps a fixed-size sketch per city, so a huge city costs no more."""
+    rows (HyperLogLog++, relative standard deviation ``rsd``: 5% is five deviations).  Each
+    task keeps a fixed-size sketch per city, so a huge city costs no more."""
     return (identified_events(log)
             .groupBy("provincename", "cityname")
             .agg(F.approx_count_distinct(primary_id(), rsd).cast("double").alias("users_est")))

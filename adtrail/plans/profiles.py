@@ -166,3 +166,6 @@ SELECT user_id AS rowkey, '{dt}' AS dt, {SQL.profile_text_sql('tags', 'ids')} AS
 
 def unified_profile_snapshot_sql(dt: str = SNAPSHOT_DAY) -> str:
     return f"WITH RECURSIVE {_unified_ctes()} SELECT *, DATE '{dt}' AS dt FROM profiles"
+
+APPROX_AUDIENCE_BY_TAG_SQL = f"""SELECT tag, CAST(count(*) AS DOUBLE) AS users_est
+FROM ({DEVICE_PROFILES_SQL}) GROUP BY tag"""

@@ -25,6 +25,7 @@ CASES = [
     (profiles.unified_profiles, profiles.UNIFIED_PROFILES_SQL, False),
     (profiles.device_profiles, profiles.DEVICE_PROFILES_SQL, False),
     (profiles.audience_by_tag, profiles.AUDIENCE_BY_TAG_SQL, False),
+    (profiles.approx_audience_by_tag, profiles.APPROX_AUDIENCE_BY_TAG_SQL, False),
     (profiles.read_profile_history, profiles.READ_PROFILE_HISTORY_SQL, False),
     (profiles.preview_profile_store, profiles.profile_history_merge_sql(), False),
     (ingest.read_raw_log, ingest.READ_RAW_LOG_SQL, False),
