@@ -28,26 +28,27 @@ def with_all_ids(log: DataFrame) -> DataFrame:
     return log.withColumn("ids", typed_ids())
 
 
-def id_rows(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def id_rows(log: DataFrame, keep: list[str] | None = None,
+            ignore: list[str] | None = None) -> DataFrame:
     """Rows that carry at least one device id, with ``ids`` and ``first_id``."""
-    return (log.select(*(keep or []), typed_ids().alias("ids"))
+    return (log.select(*(keep or []), typed_ids(ignore).alias("ids"))
             .filter(F.size("ids") > 0)
             .withColumn("first_id", F.col("ids")[0]))
 
 
-def identity_vertices(log: DataFrame) -> DataFrame:
+def identity_vertices(log: DataFrame, ignore: list[str] | None = None) -> DataFrame:
     """Every distinct typed device id."""
-    return log.select(F.explode(typed_ids()).alias("id")).distinct()
+    return log.select(F.explode(typed_ids(ignore)).alias("id")).distinct()
 
 
-def _star_links(log: DataFrame) -> DataFrame:
-    ids = typed_ids()
+def _star_links(log: DataFrame, ignore: list[str] | None = None) -> DataFrame:
+    ids = typed_ids(ignore)
     return log.select(F.get(ids, 0).alias("src"), F.explode(ids).alias("dst"))
 
 
-def identity_edges(log: DataFrame) -> DataFrame:
+def identity_edges(log: DataFrame, ignore: list[str] | None = None) -> DataFrame:
     """A star per row from its first id to each of its ids, itself included; repeats collapse."""
-    return _star_links(log).distinct()
+    return _star_links(log, ignore).distinct()
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
@@ -124,19 +125,21 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .checkpoint())
 
 
-def log_components(log: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Persons of the log: ``(id, component)`` for every typed device id."""
+def log_components(log: DataFrame, max_rounds: int = 100,
+                   ignore: list[str] | None = None) -> DataFrame:
+    """Persons of the log: ``(id, component)`` for every typed device id not in ``ignore``."""
     # The components job makes its edges distinct itself, after orienting them.
-    return connected_components(identity_vertices(log), _star_links(log), max_rounds)
+    return connected_components(identity_vertices(log, ignore), _star_links(log, ignore),
+                                max_rounds)
 
 
 def attach_component(log: DataFrame, components: DataFrame,
-                     keep: list[str] | None = None) -> DataFrame:
+                     keep: list[str] | None = None, ignore: list[str] | None = None) -> DataFrame:
     """Key each row that carries an id by the person of its first id.  A row is attached once,
     through its first id only.  Returns the ``keep`` columns, ``first_id`` and ``user_id``."""
     keep = keep if keep is not None else ["sessionid", "requestmode"]
     comp = components.select(F.col("id").alias("first_id"), F.col("component").alias("user_id"))
-    return (id_rows(log, keep).drop("ids")
+    return (id_rows(log, keep, ignore).drop("ids")
             .join(comp, "first_id", "inner")
             .select(*keep, "first_id", "user_id"))
 

@@ -36,9 +36,10 @@ def device_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame,
 
 
 def unified_profile_tags(log: DataFrame, apps: DataFrame, stop_words: DataFrame,
-                         cells: DataFrame, components: DataFrame) -> DataFrame:
+                         cells: DataFrame, components: DataFrame,
+                         ignore: list[str] | None = None) -> DataFrame:
     """Long form of the person profiles: ``(user_id, tag, weight)`` per person and tag."""
-    rows = id_rows(log, keep=log.columns)
+    rows = id_rows(log, keep=log.columns, ignore=ignore)
     per_first_id = (tag_events(rows, apps, stop_words, cells, keep=["first_id"])
                     .groupBy("first_id", "tag").agg(F.sum("weight").alias("weight")))
     comp = components.select(F.col("id").alias("first_id"), F.col("component").alias("user_id"))
@@ -59,10 +60,12 @@ def pack_profiles(tags_long: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def unified_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame,
-                     cells: DataFrame, components: DataFrame | None = None) -> DataFrame:
-    """One profile per person: linked ids and the summed tags of every row they appear in."""
-    comps = components if components is not None else log_components(log)
-    return pack_profiles(unified_profile_tags(log, apps, stop_words, cells, comps), comps)
+                     cells: DataFrame, components: DataFrame | None = None,
+                     ignore: list[str] | None = None) -> DataFrame:
+    """One profile per person: linked ids and the summed tags of every row they appear in.
+    ``ignore`` lists placeholder ids that should link nobody (by default every id counts)."""
+    comps = components if components is not None else log_components(log, ignore=ignore)
+    return pack_profiles(unified_profile_tags(log, apps, stop_words, cells, comps, ignore), comps)
 
 
 def audience_by_tag(tags_long: DataFrame) -> DataFrame:

@@ -31,9 +31,11 @@ def identity_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.identity_edges(Inputs(spark, tables_dir).log)
 
 
-def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each device id with its person: the smallest id connected to it."""
-    return I.log_components(Inputs(spark, tables_dir).log)
+def connected_components(spark: SparkSession, tables_dir: str,
+                         ignore_ids: tuple[str, ...] = ()) -> DataFrame:
+    """Each device id with its person: the smallest id connected to it.  ``ignore_ids`` lists
+    placeholder ids that should link nobody; by default every id counts."""
+    return I.log_components(Inputs(spark, tables_dir).log, ignore=list(ignore_ids))
 
 
 def attach_component(spark: SparkSession, tables_dir: str) -> DataFrame:

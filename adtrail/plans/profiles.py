@@ -22,15 +22,18 @@ def device_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.device_profiles(inp.log, inp.apps, inp.stop_words, inp.cells)
 
 
-def _unified(inp: Inputs) -> tuple[DataFrame, DataFrame]:
-    components = I.log_components(inp.log)
-    tags = P.unified_profile_tags(inp.log, inp.apps, inp.stop_words, inp.cells, components)
+def _unified(inp: Inputs, ignore: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    components = I.log_components(inp.log, ignore=ignore)
+    tags = P.unified_profile_tags(inp.log, inp.apps, inp.stop_words, inp.cells, components,
+                                  ignore)
     return components, tags
 
 
-def unified_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One profile per person: linked ids and summed tags."""
-    components, tags = _unified(Inputs(spark, tables_dir))
+def unified_profiles(spark: SparkSession, tables_dir: str,
+                     ignore_ids: tuple[str, ...] = ()) -> DataFrame:
+    """One profile per person: linked ids and summed tags.  ``ignore_ids`` lists placeholder
+    ids that should link nobody; by default every id counts."""
+    components, tags = _unified(Inputs(spark, tables_dir), list(ignore_ids))
     return P.pack_profiles(tags, components)
 
 

@@ -116,3 +116,19 @@ def test_hash_colliding_ids_stay_apart(spark):
     log = make_log(spark, [{"imei": "866263881144450"}, {"imei": "863815884093137"}])
     comps = I.log_components(log).collect()
     assert sorted(r.component for r in comps) == ["IM:863815884093137", "IM:866263881144450"]
+
+
+def test_ignored_placeholder_ids_link_nobody(spark):
+    # Two devices made up for the test that share only a placeholder MAC.
+    rows = [{"imei": "a1", "mac": "02:00:00:00:00:00"}, {"imei": "b2", "mac": "02:00:00:00:00:00"},
+            {"mac": "02:00:00:00:00:00"}]
+    log = make_log(spark, rows)
+    assert len({r.component for r in I.log_components(log).collect()}) == 1
+    ignore = ["MC:02:00:00:00:00:00"]
+    got = {r.id: r.component for r in I.log_components(log, ignore=ignore).collect()}
+    assert got == {"IM:A1": "IM:A1", "IM:B2": "IM:B2"}
+    apps = spark.createDataFrame([], "appid string, appname string")
+    stop = spark.createDataFrame([], "word string")
+    cells = spark.createDataFrame([], "geohash string, areas string")
+    people = P.unified_profiles(log, apps, stop, cells, ignore=ignore).collect()
+    assert sorted(r.ids for r in people) == [["IM:A1"], ["IM:B2"]]
