@@ -11,7 +11,8 @@ failure has the same id and the same input, so it rewrites the same folder with
 * Aggregations (region report, hourly measures, device profiles) run as stateful streaming
   aggregations in update mode: a batch writes the new totals of the keys it touched, and the
   current result is each key's row from its latest batch.  Late lines simply update their
-  own key, however late they are; no watermark drops them.
+  own key, however late they are; no watermark drops them.  ``compact`` folds the batches
+  into a snapshot from time to time, so reading the result does not grow with the stream.
 * Persons are re-linked per batch: the batch's new id links are merged with the previous
   batch's labels, and only persons touched by new links are recomputed.
 """
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +35,10 @@ from adtrail.sources.raw_log import typed_log_from_lines
 BATCH = "batch"
 VERSION = "version"
 LATEST = "_latest"
+# Folder and marker of the compacted result of a streaming aggregation.  Names starting with
+# an underscore are not read as batch folders.
+SNAPSHOT = "_snapshot"
+SNAPSHOT_MARK = "_snapshot_latest"
 
 
 def line_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
@@ -70,14 +76,54 @@ def run_aggregation(agg: DataFrame, checkpoint: str, out: str) -> None:
     _run(agg, _batch_writer(out), checkpoint)
 
 
+def _snapshot_version(spark: SparkSession, out: str) -> int | None:
+    """The batch id folded into the newest snapshot of ``out``, or None before the first."""
+    try:
+        row = spark.read.schema(f"{VERSION} bigint").json(f"{out}/{SNAPSHOT_MARK}").first()
+    except AnalysisException:
+        return None
+    return None if row is None else row[VERSION]
+
+
+def _updates(spark: SparkSession, out: str) -> DataFrame:
+    """Batch rows of ``out`` newer than its snapshot, plus the snapshot's rows (as its batch).
+    Batch folders up to the snapshot are skipped by partition pruning, so reads stay bounded
+    however long the stream has run."""
+    batches = spark.read.parquet(out)
+    version = _snapshot_version(spark, out)
+    if version is None:
+        return batches
+    snapshot = spark.read.parquet(f"{out}/{SNAPSHOT}/{VERSION}={version}")
+    return (batches.filter(F.col(BATCH) > F.lit(version))
+            .unionByName(snapshot.withColumn(BATCH, F.lit(version).cast(batches.schema[BATCH].dataType))))
+
+
 def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """The current result of a streaming aggregation: each key's row from its latest batch."""
-    df = spark.read.parquet(out)
+    df = _updates(spark, out)
     values = [c for c in df.columns if c not in keys and c != BATCH]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, out: str, keys: list[str]) -> int | None:
+    """Fold every batch written so far into a new snapshot of the current result, so later
+    reads skip those batch folders.  Safe to run while the stream runs: only batches up to the
+    newest one seen are folded, and the marker is written after the snapshot.  Returns the
+    batch id folded up to (None when nothing has been written)."""
+    last = spark.read.parquet(out).agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return None
+    folded = _updates(spark, out).filter(F.col(BATCH) <= F.lit(last))
+    values = [c for c in folded.columns if c not in keys and c != BATCH]
+    current = (folded.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+               .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]))
+    current.write.mode("overwrite").parquet(f"{out}/{SNAPSHOT}/{VERSION}={last}")
+    spark.range(1).select(F.lit(last).alias(VERSION)).write.mode("overwrite") \
+        .json(f"{out}/{SNAPSHOT_MARK}")
+    return last
+
+
 def region_report_stream(lines: DataFrame) -> DataFrame:
     """Funnel measures per province and city over streamed lines."""
     return R.region_report(typed_stream(lines))
