@@ -60,21 +60,29 @@ def _spell_sql(x: str, y: str, precision: int) -> str:
 
 
 def add_geohash(df: DataFrame, lat: Column, lon: Column, out: str = "geohash",
-                precision: int = 6) -> DataFrame:
+                precision: int = 6, valid_only: bool = False) -> DataFrame:
     """``df`` plus column ``out`` holding the geohash of ``(lat, lon)``.
 
     The coordinates and then their cell indices are computed in projections of their own:
     the spelling refers to each index once per bit, so Spark keeps the projections apart and
-    parses every coordinate once per row."""
+    parses every coordinate once per row.
+
+    With ``valid_only`` the caller has already kept only valid points.  The cell is then
+    declared non-NULL, so a NULL test that Spark infers for a join on it folds away instead of
+    being pushed, with the whole expression, below the projections."""
     lon_bits, lat_bits, _ = _layout(precision)
     t_lat, t_lon, t_x, t_y = "__geohash_lat", "__geohash_lon", "__geohash_x", "__geohash_y"
     staged = df.withColumns({t_lat: lat, t_lon: lon})
     la, lo = F.col(t_lat), F.col(t_lon)
-    staged = staged.withColumns({
-        t_x: F.when(valid_point(la, lo), _cell_index(lo, -180.0, 360.0, lon_bits)),
-        t_y: F.when(valid_point(la, lo), _cell_index(la, -90.0, 180.0, lat_bits)),
-    })
-    spelled = F.when(F.col(t_x).isNotNull(), F.expr(_spell_sql(t_x, t_y, precision)))
+    x = _cell_index(lo, -180.0, 360.0, lon_bits)
+    y = _cell_index(la, -90.0, 180.0, lat_bits)
+    if valid_only:
+        staged = staged.withColumns({t_x: x, t_y: y})
+        spelled = F.coalesce(F.expr(_spell_sql(t_x, t_y, precision)), F.lit(""))
+    else:
+        staged = staged.withColumns({t_x: F.when(valid_point(la, lo), x),
+                                     t_y: F.when(valid_point(la, lo), y)})
+        spelled = F.when(F.col(t_x).isNotNull(), F.expr(_spell_sql(t_x, t_y, precision)))
     return staged.withColumn(out, spelled).drop(t_lat, t_lon, t_x, t_y)
 
 

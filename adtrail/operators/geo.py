@@ -49,7 +49,8 @@ def unresolved_cells(log: DataFrame, cells: DataFrame, precision: int = 6) -> Da
     # the filter that Spark pushes to the scan small.
     coords = (log.select(lat.alias("lat"), lon.alias("lon"))
               .filter(valid_point(F.col("lat"), F.col("lon"))))
-    points = (add_geohash(coords, F.col("lat"), F.col("lon"), "geohash", precision)
+    points = (add_geohash(coords, F.col("lat"), F.col("lon"), "geohash", precision,
+                          valid_only=True)
               .groupBy("geohash").agg(F.min(F.struct("lon", "lat")).alias("p")))
     resolved = cells.filter(F.col("areas") != "").select("geohash")
     return (points.join(resolved, "geohash", "left_anti")
