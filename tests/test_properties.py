@@ -187,3 +187,21 @@ def test_large_values_print_in_scientific_form(spark):
         f"{c} {'double' if c in ('ad_cost', 'ad_spend') else 'bigint'}" for c in COLS))
     assert render(df, ["provincename", "cityname"]).first().line == \
         "p,c,1.2345678E7,0.0,0.0,0.0,0.0,2.5E7,1.0E-4,0.0,0.0"
+
+
+def test_exact_broadcast_check_has_a_fallback(spark):
+    from adtrail.operators.joins import fits_broadcast, lookup_join
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = spark.range(1000).select((F.col("id") % 10).alias("k"), "id")
+        small = spark.range(10).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+        assert fits_broadcast(small, 10) and not fits_broadcast(small, 9)
+        under = _plan(lookup_join(fact, small, "k", exact_check=True, max_rows=10))
+        over = _plan(lookup_join(fact, small, "k", exact_check=True, max_rows=9))
+        assert "Broadcast" in under
+        assert "Broadcast" not in over
+        rows = lookup_join(fact, small, "k", exact_check=True, max_rows=9).collect()
+        assert len(rows) == 1000 and all(r.v == 2 * r.k for r in rows)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
