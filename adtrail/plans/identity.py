@@ -24,10 +24,12 @@ def with_all_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def identity_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct typed device id of the log."""
     return I.identity_vertices(Inputs(spark, tables_dir).log)
 
 
 def identity_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links from each row's first id to all of its ids."""
     return I.identity_edges(Inputs(spark, tables_dir).log)
 
 

@@ -143,26 +143,32 @@ def kpi_report_by_keys(spark: SparkSession, tables_dir: str,
 
 
 def request_measures(spark: SparkSession, tables_dir: str, rules: str = "funnel") -> DataFrame:
+    """Each row flagged as a raw, valid and ad request."""
     return MO.request_measures(Inputs(spark, tables_dir).log, rules)
 
 
 def auction_measures(spark: SparkSession, tables_dir: str, rules: str = "funnel") -> DataFrame:
+    """Each row's bid and win flags, cost and spend."""
     return MO.auction_measures(Inputs(spark, tables_dir).log, rules)
 
 
 def delivery_measures(spark: SparkSession, tables_dir: str, rules: str = "funnel") -> DataFrame:
+    """Each row flagged as an impression and a click."""
     return MO.delivery_measures(Inputs(spark, tables_dir).log, rules)
 
 
 def city_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All log rows per province and city."""
     return R.city_row_counts(Inputs(spark, tables_dir).log)
 
 
 def city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows with a city value per province and city."""
     return R.city_counts(Inputs(spark, tables_dir).log)
 
 
 def city_counts_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-city counts, largest first."""
     return R.city_counts_sorted(Inputs(spark, tables_dir).log)
 
 

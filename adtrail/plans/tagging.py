@@ -23,38 +23,47 @@ def _tagged(spark: SparkSession, tables_dir: str, taggers: list[str] | None) ->
 
 
 def tag_ad_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad slot type and slot name tags of each row."""
     return _tagged(spark, tables_dir, ["ad_slot"])
 
 
 def tag_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App name tags, filled from the dictionary when empty."""
     return _tagged(spark, tables_dir, ["app"])
 
 
 def tag_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad channel tag of each row."""
     return _tagged(spark, tables_dir, ["channel"])
 
 
 def tag_os(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operating system tag of each row."""
     return _tagged(spark, tables_dir, ["os"])
 
 
 def tag_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Network type tag of each row."""
     return _tagged(spark, tables_dir, ["network"])
 
 
 def tag_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mobile carrier tag of each row."""
     return _tagged(spark, tables_dir, ["carrier"])
 
 
 def tag_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword tags of each row, stop words left out."""
     return _tagged(spark, tables_dir, ["keywords"])
 
 
 def tag_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Province and city tags of each row."""
     return _tagged(spark, tables_dir, ["region"])
 
 
 def tag_business_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business-area tags of each row's map cell."""
     return _tagged(spark, tables_dir, ["business_area"])
 
 
