@@ -41,9 +41,14 @@ SNAPSHOT = "_snapshot"
 SNAPSHOT_MARK = "_snapshot_latest"
 
 
-def line_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+FILES_PER_BATCH = 8
+
+
+def line_stream(spark: SparkSession, landing: str, schema,
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Raw log lines (Parquet files with a ``line`` column) arriving under ``landing``, oldest
-    file first."""
+    file first, at most ``max_files_per_trigger`` files per micro-batch: a batch has a fixed
+    cost (for persons, a components run), so small hourly files are taken several at a time."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing))
@@ -143,18 +148,23 @@ def device_profiles_stream(lines: DataFrame, apps: DataFrame, stop_words: DataFr
     return tags.groupBy("user_id", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
 
 
-def run_region_report(spark: SparkSession, landing: str, schema, checkpoint: str, out: str) -> None:
-    run_aggregation(region_report_stream(line_stream(spark, landing, schema)), checkpoint, out)
+def run_region_report(spark: SparkSession, landing: str, schema, checkpoint: str, out: str,
+                      files_per_batch: int = FILES_PER_BATCH) -> None:
+    lines = line_stream(spark, landing, schema, files_per_batch)
+    run_aggregation(region_report_stream(lines), checkpoint, out)
 
 
-def run_hourly_kpis(spark: SparkSession, landing: str, schema, checkpoint: str, out: str) -> None:
-    run_aggregation(hourly_kpis_stream(line_stream(spark, landing, schema)), checkpoint, out)
+def run_hourly_kpis(spark: SparkSession, landing: str, schema, checkpoint: str, out: str,
+                    files_per_batch: int = FILES_PER_BATCH) -> None:
+    lines = line_stream(spark, landing, schema, files_per_batch)
+    run_aggregation(hourly_kpis_stream(lines), checkpoint, out)
 
 
 def run_device_profiles(spark: SparkSession, landing: str, schema, checkpoint: str, out: str,
-                        apps: DataFrame, stop_words: DataFrame, cells: DataFrame) -> None:
-    agg = device_profiles_stream(line_stream(spark, landing, schema), apps, stop_words, cells)
-    run_aggregation(agg, checkpoint, out)
+                        apps: DataFrame, stop_words: DataFrame, cells: DataFrame,
+                        files_per_batch: int = FILES_PER_BATCH) -> None:
+    lines = line_stream(spark, landing, schema, files_per_batch)
+    run_aggregation(device_profiles_stream(lines, apps, stop_words, cells), checkpoint, out)
 
 
 def read_region_report(spark: SparkSession, out: str) -> DataFrame:
@@ -188,7 +198,7 @@ def merge_components(previous: DataFrame | None, new_rows: DataFrame) -> DataFra
 
 
 def run_identity_components(spark: SparkSession, landing: str, schema, checkpoint: str,
-                            out: str) -> None:
+                            out: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Keep persons up to date: each batch writes the full labelling as version ``batch_id``,
     built from version ``batch_id - 1`` and the batch's new links."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -201,7 +211,8 @@ def run_identity_components(spark: SparkSession, landing: str, schema, checkpoin
         spark.range(1).select(F.lit(batch_id).alias(VERSION)).write.mode("overwrite") \
             .json(f"{out}/{LATEST}")
 
-    _run(typed_stream(line_stream(spark, landing, schema)), write_batch, checkpoint, "append")
+    lines = line_stream(spark, landing, schema, files_per_batch)
+    _run(typed_stream(lines), write_batch, checkpoint, "append")
 
 
 def read_identity_components(spark: SparkSession, out: str) -> DataFrame:
