@@ -5,9 +5,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtrail.session import checkpoint_root
 
+# Rows of a few numbers that fit in a broadcast: about 16 MB.
+BROADCAST_ROWS = 1_000_000
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of the folder ``tables_dir``."""
@@ -21,3 +25,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_side(rows: DataFrame) -> DataFrame:
+    """``rows`` (stored, and of a few numbers each) for joining with texts: broadcast if they are
+    counted to be few, so that the texts stay where they are; else joined by a shuffle."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
