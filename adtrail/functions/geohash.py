@@ -26,7 +26,10 @@ CONV_DIGITS = "0123456789abcdefghijklmnopqrstuv"
 
 def _cell_index(value: Column, low: float, span: float, bits: int) -> Column:
     scaled = F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(1 << bits)))
-    return F.least(scaled, F.lit((1 << bits) - 1)).cast("long")
+    # Subtracting ``low`` can round a value just below a cell's edge up to it; edges are exact.
+    edge = scaled * F.lit(span / (1 << bits)) + F.lit(low)
+    index = scaled - F.when(value < edge, 1).otherwise(0)
+    return F.least(index, F.lit((1 << bits) - 1)).cast("long")
 
 
 def _interleave_sql(index: str, bits: int, offset: int) -> str:

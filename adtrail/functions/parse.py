@@ -24,8 +24,9 @@ _JVM_SPECIAL = r"^[+-]?(Infinity|NaN)\z"
 
 
 def _unpadded(c: Column) -> Column:
-    """True when the first and last characters are printable (above the space)."""
-    return (F.ascii(c) > 32) & (F.ascii(F.substring(c, -1, 1)) > 32)
+    """True when the first and last characters are printable: above the space, and not DEL."""
+    first, last = F.ascii(c), F.ascii(F.substring(c, -1, 1))
+    return (first > 32) & (first != 127) & (last > 32) & (last != 127)
 
 
 def lenient_int(c: Column) -> Column:

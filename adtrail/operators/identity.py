@@ -7,9 +7,8 @@ Connected components run as alternating *large-star* and *small-star* rounds (Ki
 "Connected Components in MapReduce and Beyond", SoCC 2014).  Each round is a few DataFrame
 aggregations and joins and takes O(log^2 n) rounds in all, where label propagation would take
 the graph's diameter.  Nothing is collected to the driver: the graph stays distributed, the
-minimum per vertex is a partial aggregate, and the joins of edges to those minima are left to
-adaptive execution, which splits a hub vertex (a placeholder id shared by very many devices)
-over several tasks.  Each round's edges are checkpointed into the session's shared checkpoint
+minimum per vertex is a partial aggregate.  The edges of one vertex do meet in one task when they
+are joined to its minimum, so ids that very many devices share are best left out.  Each round's edges are checkpointed into the session's shared checkpoint
 folder, which cuts the lineage and lets a lost executor's work be re-read instead of recomputed
 from the first round.
 """
@@ -97,12 +96,12 @@ def _checkpoint_counted(e: DataFrame) -> tuple[DataFrame, int]:
     return stored, obs.get["n"]
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest vertex reachable from it, direction ignored.
 
     ``vertices`` has ``id``; ``edges`` has ``src`` and ``dst`` of the same type.  Returns
     ``(id, component)``, one row per vertex; a vertex without edges is its own component.
-    Raises if the edges are not settled after ``max_rounds`` rounds.
+    Rounds go on until the edges are settled; their number grows with the logarithm of the graph.
 
     The exact star-forest test runs only after a round that leaves the number of edges
     unchanged - a settled graph always does - so most rounds need no extra pass; the answer
@@ -110,13 +109,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     checkpoint_root(vertices.sparkSession)
     e, count = _checkpoint_counted(_oriented(edges))
-    for _ in range(max_rounds):
+    while True:
         e, new_count = _checkpoint_counted(_small_star(_large_star(e)))
         if new_count == count and _is_star_forest(e):
             break
         count = new_count
-    else:
-        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     labels = e.select(F.col("a").alias("id"), F.col("b").alias("component"))
     # The labels are read several times by the jobs built on them, so they are stored once.
     return (vertices.select("id").distinct()
@@ -125,12 +122,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .checkpoint())
 
 
-def log_components(log: DataFrame, max_rounds: int = 100,
-                   ignore: list[str] | None = None) -> DataFrame:
+def log_components(log: DataFrame, ignore: list[str] | None = None) -> DataFrame:
     """Persons of the log: ``(id, component)`` for every typed device id not in ``ignore``."""
     # The components job makes its edges distinct itself, after orienting them.
-    return connected_components(identity_vertices(log, ignore), _star_links(log, ignore),
-                                max_rounds)
+    return connected_components(identity_vertices(log, ignore), _star_links(log, ignore))
 
 
 def attach_component(log: DataFrame, components: DataFrame,

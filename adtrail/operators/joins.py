@@ -1,41 +1,18 @@
 """Joining the log to lookup tables.
 
-A lookup table is broadcast to every task only when its size is known to be small, and is
-shuffle-joined otherwise.  By default that check is Spark's own: the planner broadcasts a side
-whose size estimate (an upper bound taken from file statistics) is under
-``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks the real size of a
-shuffled side at run time and switches to a broadcast only if it turns out small.  Beyond the
-bound the join stays a shuffle join, in which adaptive execution splits skewed keys such as one
-very large app.  This costs no extra job.
-
-``sized`` offers an exact check instead: it counts the rows (stopping past the bound) and hints
-a broadcast only under ``spark.adtrail.broadcastMaxRows``.  Use it for a side whose size Spark
-cannot estimate.
+A lookup table is broadcast to every task only when it is known to be small, by Spark's own
+check: the planner broadcasts a side whose size estimate (an upper bound taken from file
+statistics) is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
+the real size of a shuffled side at run time.  Beyond the bound the join stays a shuffle join, in
+which adaptive execution splits a skewed key if both sides come straight from a shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from adtrail.session import broadcast_max_rows
-
-
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.  Stops counting past the bound."""
-    bound = max_rows if max_rows is not None else broadcast_max_rows(df.sparkSession)
-    return df.limit(bound + 1).count() <= bound
-
-
-def sized(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, on: str | list[str] | Column,
-                how: str = "left", exact_check: bool = False,
-                max_rows: int | None = None) -> DataFrame:
-    """Join ``fact`` to ``lookup``; the lookup is broadcast only when proven small (by Spark's
-    size estimate, or by counting with ``exact_check``)."""
-    side = sized(lookup, max_rows) if exact_check else lookup
-    return fact.join(side, on, how)
+                how: str = "left") -> DataFrame:
+    """Join ``fact`` to ``lookup``, which is broadcast only if Spark finds it small."""
+    return fact.join(lookup, on, how)

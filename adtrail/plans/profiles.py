@@ -77,8 +77,8 @@ def write_profile_snapshot(spark: SparkSession, tables_dir: str, store: str,
     return profiles.withColumn("dt", F.lit(day))
 
 
-def profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Today's persons against their last stored profile, tag by tag.
+def profile_changes(spark: SparkSession, tables_dir: str, dt: str = SNAPSHOT_DAY) -> DataFrame:
+    """Persons of day ``dt`` against their last profile stored before it, tag by tag.
 
     Persons are matched across days through shared ids, since a person's smallest id (its
     key) can change as it grows.  Each person is compared with the stored profile that shares
@@ -89,7 +89,7 @@ def profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     inp = Inputs(spark, tables_dir)
     components, new_tags = _unified(inp)
-    stored = P.parse_profile_text(inp.history)
+    stored = P.parse_profile_text(inp.history.filter(F.col("dt") < dt))
     stored_ids = stored.filter(F.col("weight") == 0).select(
         F.col("item").alias("id"), "rowkey", "dt")
     stored_tags = stored.filter(F.col("weight") != 0).select(

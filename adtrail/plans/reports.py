@@ -23,9 +23,10 @@ PREVIEW_ROWS = 20
 
 
 def print_lines(lines: DataFrame) -> None:
-    """Print report lines from the tasks that hold them; nothing is gathered on the driver.
-    The printer is a plain lambda, so tasks need nothing of this package to run it."""
-    lines.foreach(lambda row: print(row.line))
+    """Print report lines to standard output.  They come over one partition at a time, so the
+    driver never holds the whole report."""
+    for row in lines.toLocalIterator():
+        print(row.line)
 
 
 def region_report(spark: SparkSession, tables_dir: str, show: bool = True) -> DataFrame:

@@ -112,9 +112,9 @@ def geohash_relation(source: str, precision: int = 6) -> str:
        CASE WHEN _gok THEN {chars} END AS geohash
 FROM (SELECT *, CASE WHEN _gok THEN {' | '.join(terms)} END AS _gc
       FROM (SELECT *,
-                   CASE WHEN _gok THEN CAST(least(floor((_glon + 180.0) / 360.0 * {1 << lon_bits}),
+                   CASE WHEN _gok THEN CAST(least(floor((_glon + 180.0) / 360.0 * {1 << lon_bits}) - CAST(_glon < floor((_glon + 180.0) / 360.0 * {1 << lon_bits}) * {360.0 / (1 << lon_bits)} - 180.0 AS INT),
                         {(1 << lon_bits) - 1}) AS BIGINT) END AS _gx,
-                   CASE WHEN _gok THEN CAST(least(floor((_glat + 90.0) / 180.0 * {1 << lat_bits}),
+                   CASE WHEN _gok THEN CAST(least(floor((_glat + 90.0) / 180.0 * {1 << lat_bits}) - CAST(_glat < floor((_glat + 90.0) / 180.0 * {1 << lat_bits}) * {180.0 / (1 << lat_bits)} - 90.0 AS INT),
                         {(1 << lat_bits) - 1}) AS BIGINT) END AS _gy
             FROM (SELECT *, {ok} AS _gok
                   FROM (SELECT *, {lenient_double('lat')} AS _glat,

@@ -26,7 +26,6 @@ RECOMMENDED_CONF = {
 }
 
 OUTPUT_DIR_KEY = "spark.adtrail.outputDir"
-BROADCAST_ROWS_KEY = "spark.adtrail.broadcastMaxRows"
 
 
 def build_session(app_name: str = "adtrail", master: str | None = None,
@@ -73,8 +72,3 @@ def output_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run's output called ``name``."""
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
-
-
-def broadcast_max_rows(spark: SparkSession, default: int = 2_000_000) -> int:
-    """Row bound under which a lookup table may be broadcast to every task."""
-    return int(spark.conf.get(BROADCAST_ROWS_KEY, str(default)))

@@ -2,7 +2,7 @@
 
 A table is never rewritten in place while it is being read.  Key-value tables are written as a
 new version to a new path; the profile store is a Parquet table partitioned by day, and a run
-replaces only its own day's partition (dynamic partition overwrite), so other days are never
+replaces only its own day's folder, so other days are never
 touched and a rerun of a day replaces that day instead of adding to it.
 """
 
@@ -35,10 +35,9 @@ def init_profile_store(history: DataFrame, path: str) -> None:
 
 def write_profile_day(profiles: DataFrame, path: str, dt: str) -> None:
     """Write one day's profiles into the store, replacing that day only."""
-    rows = profile_store_rows(profiles, dt)
-    (rows.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").parquet(path))
+    rows = profile_store_rows(profiles, dt).drop("dt")
+    # The day's own folder is replaced, so a day without profiles becomes empty.
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/dt={dt}")
 
 
 def read_profile_store(spark: SparkSession, path: str) -> DataFrame:

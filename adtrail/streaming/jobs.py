@@ -41,17 +41,15 @@ SNAPSHOT = "_snapshot"
 SNAPSHOT_MARK = "_snapshot_latest"
 
 
-FILES_PER_BATCH = 8
-
-
 def line_stream(spark: SparkSession, landing: str, schema,
-                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw log lines (Parquet files with a ``line`` column) arriving under ``landing``, oldest
-    file first, at most ``max_files_per_trigger`` files per micro-batch: a batch has a fixed
-    cost (for persons, a components run), so small hourly files are taken several at a time."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing))
+    file first.  A micro-batch takes all files that have arrived, unless
+    ``max_files_per_trigger`` is given to bound it."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def typed_stream(lines: DataFrame) -> DataFrame:
@@ -149,20 +147,20 @@ def device_profiles_stream(lines: DataFrame, apps: DataFrame, stop_words: DataFr
 
 
 def run_region_report(spark: SparkSession, landing: str, schema, checkpoint: str, out: str,
-                      files_per_batch: int = FILES_PER_BATCH) -> None:
+                      files_per_batch: int | None = None) -> None:
     lines = line_stream(spark, landing, schema, files_per_batch)
     run_aggregation(region_report_stream(lines), checkpoint, out)
 
 
 def run_hourly_kpis(spark: SparkSession, landing: str, schema, checkpoint: str, out: str,
-                    files_per_batch: int = FILES_PER_BATCH) -> None:
+                    files_per_batch: int | None = None) -> None:
     lines = line_stream(spark, landing, schema, files_per_batch)
     run_aggregation(hourly_kpis_stream(lines), checkpoint, out)
 
 
 def run_device_profiles(spark: SparkSession, landing: str, schema, checkpoint: str, out: str,
                         apps: DataFrame, stop_words: DataFrame, cells: DataFrame,
-                        files_per_batch: int = FILES_PER_BATCH) -> None:
+                        files_per_batch: int | None = None) -> None:
     lines = line_stream(spark, landing, schema, files_per_batch)
     run_aggregation(device_profiles_stream(lines, apps, stop_words, cells), checkpoint, out)
 
@@ -198,7 +196,7 @@ def merge_components(previous: DataFrame | None, new_rows: DataFrame) -> DataFra
 
 
 def run_identity_components(spark: SparkSession, landing: str, schema, checkpoint: str,
-                            out: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+                            out: str, files_per_batch: int | None = None) -> None:
     """Keep persons up to date: each batch writes the full labelling as version ``batch_id``,
     built from version ``batch_id - 1`` and the batch's new links."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:

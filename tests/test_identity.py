@@ -36,7 +36,7 @@ def _union_find(edges, vertices):
 
 
 def test_six_vertex_graph(spark):
-    pairs = [(2, 1), (2, 4), (3, 2), (3, 6), (4, 1), (5, 2), (5, 3), (5, 6)]
+    pairs = [(6, 5), (1, 3), (5, 3), (2, 4), (4, 6), (2, 6)]
     got = _components(spark, [(str(a), str(b)) for a, b in pairs])
     assert got == {str(i): "1" for i in range(1, 7)}
 

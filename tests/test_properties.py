@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,19 +190,48 @@ def test_large_values_print_in_scientific_form(spark):
         "p,c,1.2345678E7,0.0,0.0,0.0,0.0,2.5E7,1.0E-4,0.0,0.0"
 
 
-def test_exact_broadcast_check_has_a_fallback(spark):
-    from adtrail.operators.joins import fits_broadcast, lookup_join
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        fact = spark.range(1000).select((F.col("id") % 10).alias("k"), "id")
-        small = spark.range(10).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-        assert fits_broadcast(small, 10) and not fits_broadcast(small, 9)
-        under = _plan(lookup_join(fact, small, "k", exact_check=True, max_rows=10))
-        over = _plan(lookup_join(fact, small, "k", exact_check=True, max_rows=9))
-        assert "Broadcast" in under
-        assert "Broadcast" not in over
-        rows = lookup_join(fact, small, "k", exact_check=True, max_rows=9).collect()
-        assert len(rows) == 1000 and all(r.v == 2 * r.k for r in rows)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_cells_just_below_an_edge(spark):
+    """A point belongs to the cell whose edge it has reached, however close the next one is."""
+    from adtrail.functions.geohash import add_geohash
+
+    edges = [0.0, 45.0, -90.0, 11.25, 0.010986328125]
+    points = [(x,) for edge in edges for x in (edge, math.nextafter(edge, -999), edge - 1e-13)]
+    got = add_geohash(spark.createDataFrame(points, "lon double"), F.lit(10.0), F.col("lon"))
+    for row in got.collect():
+        low, high, bits = -180.0, 180.0, 0
+        for _ in range(15):
+            middle = (low + high) / 2
+            bit = row.lon >= middle
+            low, high = (middle, high) if bit else (low, middle)
+            bits = 2 * bits + bit
+        alphabet = "0123456789bcdefghjkmnpqrstuvwxyz"
+        code = 0
+        for character in row.geohash:
+            code = 32 * code + alphabet.index(character)
+        assert sum((code >> (2 * i + 1) & 1) << i for i in range(15)) == bits
+
+
+def test_control_characters_are_no_part_of_an_int(spark):
+    from adtrail.functions.parse import lenient_int
+
+    fields = spark.createDataFrame([("12",), ("12\x7f",), ("\x7f12",), (" 12",)], "f string")
+    assert [r[0] for r in fields.select(lenient_int(F.col("f"))).collect()] == [12, 0, 0, 0]
+
+
+def test_lines_are_printed_on_standard_output(spark, capsys):
+    from adtrail.plans.reports import print_lines
+
+    print_lines(spark.createDataFrame([("one",), ("two",)], "line string").repartition(2))
+    assert sorted(capsys.readouterr().out.split()) == ["one", "two"]
+
+
+def test_a_day_without_profiles_is_replaced(spark, scratch_dir):
+    from adtrail.sinks import stores
+
+    path = f"{scratch_dir}/store"
+    history = spark.createDataFrame([("AD:1", "2026-12-01", "(x,1)"), ("AD:1", "2026-12-02", "(x,2)")],
+                                    "rowkey string, dt string, tags string")
+    stores.init_profile_store(history, path)
+    nobody = spark.createDataFrame([], "user_id string, tags map<string,bigint>, ids array<string>")
+    stores.write_profile_day(nobody, path, "2026-12-02")
+    assert [r.dt for r in stores.read_profile_store(spark, path).collect()] == ["2026-12-01"]
