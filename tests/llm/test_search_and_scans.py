@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -72,13 +73,33 @@ def test_page_rules_and_link_graph(spark):
     assert got[7] == got[8] == ("", "", None, "allow")
 
 
-def test_sketches_recover_differences():
-    rng = random.Random(3)
-    for shared, extra in ((0, 0), (5, 0), (40, 3), (300, 400)):
-        one = {rng.getrandbits(64) for _ in range(shared)}
-        other = set(one) | {rng.getrandbits(64) for _ in range(extra)}
-        assert fingerprints.difference(one, other) == (set(), other - one)
-        assert fingerprints.difference(other, one) == (other - one, set())
+def test_sketches_recover_differences(spark):
+    rnd = random.Random(3)
+    key = lambda: rnd.getrandbits(64) - 2**63
+    rows = []
+    for shared, left, right in [(0, 0, 0), (5, 0, 0), (300, 3, 2), (0, 1, 0), (7, 40, 0), (20, 30, 400)]:
+        both = [key() for _ in range(shared)]
+        rows.append((both + [key() for _ in range(left)], [key() for _ in range(right)] + both))
+    sets = spark.createDataFrame(rows, "one array<bigint>, other array<bigint>")
+    for row in sets.withColumn("found", fingerprints.difference(F.col("one"), F.col("other"))).collect():
+        one, other = set(row.one), set(row.other)
+        assert sorted(row.found.added) == sorted(one - other)
+        assert sorted(row.found.taken) == sorted(other - one)
+
+
+def test_fingerprints_of_edited_texts(spark):
+    texts = [None, "", "One. Two. Three. Four.", "One. Two. Three. Four.", "\u00e9\U0001f600" * 5,
+             "".join(f"Passage {i} of a long text. " for i in range(2000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in fingerprints.compare_edited(fingerprints.with_next(docs, 3)).collect()}
+    for i, text in enumerate(t or "" for t in texts):
+        half = len(text) // 2
+        edited = text[:len(text) - half] + (texts[i - 1] or "")[:half]
+        assert got[i].n_chars == len(text)
+        assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+    assert got[2].fingerprint == got[3].fingerprint != got[5].fingerprint
+    assert (got[3].near_next, got[1].near_next, got[2].near_next) == (1, 1, 0)
+    assert 0.3 < got[5].near_edited < 0.7
 
 
 def test_next_documents(spark):
