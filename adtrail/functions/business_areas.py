@@ -15,24 +15,19 @@ from pyspark.sql import functions as F
 
 def business_area_names(body: Column, reply_key: str = "regeocode") -> Column:
     """``array<string>`` of business-area names in a geocoder reply (never NULL)."""
-    status = F.get_json_object(body, "$.status").try_cast("int")
-    top = F.get_json_object(body, f"$.{reply_key}")
-    component = F.get_json_object(body, f"$.{reply_key}.addressComponent")
-    areas = F.get_json_object(body, f"$.{reply_key}.addressComponent.businessAreas")
-    well_formed = (
-        status.isNotNull() & (status != 0)
-        & top.startswith("{") & component.startswith("{") & areas.startswith("[")
-    )
-    # Parsing as array<string> keeps every item as its JSON text, so one odd item cannot
-    # null out the whole array; each item is then checked on its own.
-    items = F.from_json(areas, "array<string>")
+    # Text after the reply makes it malformed.  A parser that stops at the end of the first value
+    # notices it only inside brackets, and a stray closing bracket only inside the other kind.
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+    reply = F.try_parse_json(F.concat(F.lit('{"reply":'), body, F.lit("}")))
+    status = F.try_variant_get(reply, "$.reply.status", "string").try_cast("int")
+    areas = F.try_variant_get(
+        reply, f"$.reply.{reply_key}.addressComponent.businessAreas", "array<variant>")
     names = F.transform(
-        F.filter(items, lambda item: item.startswith("{") & item.rlike(r'"name"\s*:\s*"')),
-        lambda item: F.get_json_object(item, "$.name"),
-    )
-    names = F.filter(names, lambda n: n.isNotNull())
-    empty = F.array().cast("array<string>")
-    return F.when(well_formed, F.coalesce(names, empty)).otherwise(empty)
+        F.filter(areas, lambda item: F.schema_of_variant(
+            F.try_variant_get(item, "$.name", "variant")) == "STRING"),
+        lambda item: F.try_variant_get(item, "$.name", "string"))
+    return F.when(alone & (status != 0) & names.isNotNull(), names).otherwise(
+        F.array().cast("array<string>"))
 
 
 def split_areas(areas_text: Column) -> Column:

@@ -110,7 +110,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     checkpoint_root(vertices.sparkSession)
     e, count = _checkpoint_counted(_oriented(edges))
     while True:
-        e, new_count = _checkpoint_counted(_small_star(_large_star(e)))
+        # The small star reads the large star's links twice, so they are stored first.
+        e, new_count = _checkpoint_counted(_small_star(_large_star(e).checkpoint()))
         if new_count == count and _is_star_forest(e):
             break
         count = new_count

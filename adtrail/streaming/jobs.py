@@ -109,12 +109,14 @@ def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def compact(spark: SparkSession, out: str, keys: list[str]) -> int | None:
-    """Fold every batch written so far into a new snapshot of the current result, so later
-    reads skip those batch folders.  Safe to run while the stream runs: only batches up to the
-    newest one seen are folded, and the marker is written after the snapshot.  Returns the
-    batch id folded up to (None when nothing has been written)."""
-    last = spark.read.parquet(out).agg(F.max(BATCH)).first()[0]
+def compact(spark: SparkSession, out: str, keys: list[str], checkpoint: str) -> int | None:
+    """Fold every finished batch into a new snapshot of the current result, so later reads skip
+    those batch folders.  Safe to run while the stream runs: a batch is folded only once the
+    stream's ``checkpoint`` lists it as committed, so one that is half written or will be replayed
+    stays out, and the marker is written after the snapshot.  Returns the batch id folded up to
+    (None before the first commit)."""
+    commits = spark.read.text(f"{checkpoint}/commits").select("_metadata.file_name")
+    last = commits.agg(F.max(F.col("file_name").try_cast("bigint"))).first()[0]
     if last is None:
         return None
     folded = _updates(spark, out).filter(F.col(BATCH) <= F.lit(last))

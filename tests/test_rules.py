@@ -161,6 +161,12 @@ REPLIES = [
     ('{"status":"1","regeocode":[]}', []),
     ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":5},{"name":"C"}]}}}', ["C"]),
     ('{"status":"1","regeocode":{"addressComponent":{"busin', []),
+    # Names of nested objects, items that are text, and replies followed by more text.
+    ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":5,"x":{"name":"N"}},{"name":"D"}]}}}', ["D"]),
+    (r'{"status":"1","regeocode":{"addressComponent":{"businessAreas":["{\"name\":\"S\"}",null,{"name":null}]}}}', []),
+    ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}} x', []),
+    ('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}}] x', []),
+    ('', []),
     (None, []),
 ]
 

@@ -23,7 +23,10 @@ def test_region_report_stream_survives_restart_and_compaction(spark, scratch_dir
         part.repartition(2).write.parquet(os.path.join(landing, f"wave{i}"))
         S.run_region_report(spark, os.path.join(landing, "*"), lines.schema, ck, out)
         if i == 1:
-            assert S.compact(spark, out, R.REGION_KEYS) is not None
+            # The next batch was being written when the stream stopped; it will be replayed.
+            half = spark.read.parquet(f"{out}/batch=1").limit(1)
+            half.write.parquet(f"{out}/batch=2")
+            assert S.compact(spark, out, R.REGION_KEYS, ck) == 1
     got = sorted(tuple(r) for r in S.read_region_report(spark, out).collect())
     expected = R.region_report(typed_log_from_lines(lines)).select(*S.read_region_report(spark, out).columns)
     assert got == sorted(tuple(r) for r in expected.collect())
