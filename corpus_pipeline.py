@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.llm import language, near_duplicates, packing, quality, secret_scan
-from adtrail.llm.common import stored, table
+from adtrail.llm.common import small_side, stored, table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # A text that scores less is like none of the languages learned.
@@ -30,15 +30,22 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose perplexity passes for their language."""
     verdicts = quality.assess(docs, quality.trusted_documents(spark, sf_dir))
-    rejected = verdicts.filter(~F.col("keep")).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*COLUMNS)
+    # A verdict follows from language and text alone; ids can be missing or repeated.
+    rejected = verdicts.filter(~F.col("keep")).select("content").distinct()
+    return (docs.withColumn("content", F.xxhash64("lang", "text"))
+            .join(rejected, "content", "left_anti").select(*COLUMNS))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each component of near duplicates: the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    copies = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    """One document of each component of near duplicates: the one with the smallest id.  Ids can be
+    missing or repeated, so rows are told apart by a number of their own."""
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id")
+            .join(rows.select("row", "doc_id"), "row")
+            .groupBy("component_id").agg(first.alias("first")).select("first.row"))
+    return rows.join(small_side(stored(kept, "kept-rows")), "row", "left_semi").select(*COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
