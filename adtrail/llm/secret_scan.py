@@ -37,9 +37,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+# A private key from its first line to its END line; where that is missing, to its last line of
+# base64.  Repeats are possessive: the JVM runs them in a loop, others would nest a call each.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:[^-]++|-{1,4}+(?!-))*+-{5,}END [A-Z ]*PRIVATE KEY-----|"
+    r"(?:[\r\n]++(?:Proc-Type|DEK-Info):[^\r\n]*+)*+"
+    r"(?:[^A-Za-z0-9+/=]{1,16}[A-Za-z0-9+/=]{40,}+)*+"
+    r"""(?:(?:\r?\n|\\n)[A-Za-z0-9+/=]++(?![^\r\n"'\\]))?)""")
 # Formats that issuers publish for their keys.
 ISSUED_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),

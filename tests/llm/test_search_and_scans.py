@@ -57,6 +57,27 @@ def test_masking(spark):
     assert got == ["a [secret] b", "none"]
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Made-up keys: random base64 between the lines that mark a key.
+    rnd = random.Random(7)
+    lines = ["".join(rnd.choices("ABCDEFghijkl0123456789+/", k=64)) for _ in range(25)] + ["Zm9vYmFy=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join(lines)
+    locked = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n" + body
+    cases = [(f"a\n{begin}\n{body}\n{end}\nb - c", "a\n[secret]\nb - c"),
+             (f"a\n{begin}\n{locked}\n{end}\nb", "a\n[secret]\nb"),
+             (f'"{begin}\\n' + "\\n".join(lines) + f'\\n{end}\\n"', '"[secret]\\n"'),
+             (f"a\n{begin}\n{body}\n\nThe key ends here.", "a\n[secret]\n\nThe key ends here."),
+             (f"{begin}\n{locked}", "[secret]"),
+             (f"{begin}\n{body}\nno end - \n{begin}\n{body}\n{end}.", "[secret]\nno end - \n[secret]."),
+             (begin + f"\n{lines[0]}" * 50_000 + "\nSome words.", "[secret]\nSome words."),
+             (begin + "\n- x" * 50_000, "[secret]" + "\n- x" * 50_000)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = secret_scan.find_secrets(docs).orderBy("doc_id")
+    got = [r[0] for r in found.select(secret_scan.masked(F.col("text"), F.col("secrets"))).collect()]
+    assert got == [masked for _, masked in cases]
+
+
 def test_page_rules_and_link_graph(spark):
     link = '<a href="http://{}/x">'.format
     pages = [(1, "http://a.example.ORG/es/1?q", None), (2, "https://example.org/es/2", ""),
