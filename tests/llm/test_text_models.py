@@ -60,6 +60,27 @@ def test_licences(spark):
     assert got == {(0, 1): "mit", (1, 0): "reserved", (4, 0): "unknown", (5, 1): "cc-by-nc"}
 
 
+def test_wrapped_licences(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           'of this software and associated documentation files (the "Software"), to deal\n'
+           "in the Software without restriction, including without limitation the rights")
+    gpl = ("/*\n * This program is free software: you can redistribute it and/or modify\n"
+           " * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation, either version 3 of the License, or\n"
+           " * (at your option) any later version.\n */")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are met:")
+    weather = "Ordinary words about the weather and the long way home. " * 20
+    texts = [mit, gpl, bsd, weather + mit.replace("\n", " ") + " " + weather,
+             "All rights reserved.\nHe renewed his fishing license.", "This work\n\nis under a license."]
+    filler = [f"Ordinary sentence number {i} about the weather." for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts + filler)), "doc_id long, text string")
+    found = licences.find_licences(docs).collect()
+    got = {i: {r.family for r in found if r.doc_id == i} - {"unknown"} for i in range(len(texts))}
+    assert got == {0: {"mit"}, 1: {"gpl"}, 2: {"bsd"}, 3: {"mit"}, 4: {"reserved"}, 5: set()}
+    assert {r.paragraph: r.family for r in found if r.doc_id == 4} == {0: "reserved", 1: "unknown"}
+
+
 def test_every_notice_has_a_licence_word(spark):
     notices = spark.createDataFrame(licences.NOTICES, "family string, notice string")
     assert notices.filter(~F.col("notice").rlike(licences.LICENCE_WORDS)).count() == 0
