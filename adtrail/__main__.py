@@ -15,9 +15,10 @@ import argparse
 import inspect
 import sys
 
-from adtrail.plans import geo, identity, ingest, profiles, reports, tagging
+from adtrail.plans import audiences, geo, identity, ingest, profiles, reports, tagging
+from adtrail.streaming import log_files
 
-_MODULES = [reports, ingest, tagging, geo, identity, profiles]
+_MODULES = [reports, ingest, tagging, geo, identity, profiles, audiences, log_files]
 
 
 def jobs() -> dict:

@@ -29,18 +29,33 @@ def _unpadded(c: Column) -> Column:
     return (first > 32) & (first != 127) & (last > 32) & (last != 127)
 
 
+def parses_as_int(c: Column) -> Column:
+    """True for text that is a 32-bit int."""
+    return F.coalesce(c.try_cast("int").isNotNull() & _unpadded(c), F.lit(False))
+
+
 def lenient_int(c: Column) -> Column:
     """Parse text as a 32-bit int; anything else, an out-of-range value included, gives 0."""
     value = c.try_cast("int")
     return F.when(value.isNotNull() & _unpadded(c), value).otherwise(F.lit(0))
 
 
+def _loosely_spelled(c: Column, value: Column) -> Column:
+    """True for a ``value`` that only a lenient cast takes for infinite or not a number."""
+    non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    text = F.regexp_replace(c, _EDGE_CONTROL, "")
+    return non_finite & text.rlike(_LOOSE_SPECIAL) & ~text.rlike(_JVM_SPECIAL)
+
+
+def parses_as_double(c: Column) -> Column:
+    """True for text that is a double, surrounding blanks allowed."""
+    value = c.try_cast("double")
+    return value.isNotNull() & ~_loosely_spelled(c, value)
+
+
 def lenient_double(c: Column) -> Column:
     """Parse text as a double with surrounding blanks allowed; anything else gives 0.0."""
     value = c.try_cast("double")
-    non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    text = F.regexp_replace(c, _EDGE_CONTROL, "")
-    loosely_spelled = text.rlike(_LOOSE_SPECIAL) & ~text.rlike(_JVM_SPECIAL)
     return (F.when(value.isNull(), F.lit(0.0))
-            .when(non_finite & loosely_spelled, F.lit(0.0))
+            .when(_loosely_spelled(c, value), F.lit(0.0))
             .otherwise(value))

@@ -7,10 +7,10 @@ Connected components run as alternating *large-star* and *small-star* rounds (Ki
 "Connected Components in MapReduce and Beyond", SoCC 2014).  Each round is a few DataFrame
 aggregations and joins and takes O(log^2 n) rounds in all, where label propagation would take
 the graph's diameter.  Nothing is collected to the driver: the graph stays distributed, the
-minimum per vertex is a partial aggregate.  The edges of one vertex do meet in one task when they
-are joined to its minimum, so ids that very many devices share are best left out.  Each round's edges are checkpointed into the session's shared checkpoint
-folder, which cuts the lineage and lets a lost executor's work be re-read instead of recomputed
-from the first round.
+minimum per vertex is a partial aggregate.  Hubs, ids that very many devices share, never gather
+their edges in one task: the few hubs' minimums are sent to the edges instead.  Each round's edges
+are checkpointed into the session's shared checkpoint folder, which cuts the lineage and lets a lost
+executor's work be re-read instead of recomputed from the first round.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from adtrail.functions.ids import typed_ids
+from adtrail.operators.joins import spread_join
 from adtrail.session import checkpoint_root
 
 
@@ -40,14 +41,15 @@ def identity_vertices(log: DataFrame, ignore: list[str] | None = None) -> DataFr
     return log.select(F.explode(typed_ids(ignore)).alias("id")).distinct()
 
 
-def _star_links(log: DataFrame, ignore: list[str] | None = None) -> DataFrame:
+def log_links(log: DataFrame, ignore: list[str] | None = None) -> DataFrame:
+    """Links ``(src, dst)`` from each row's first id to all of its ids, repeats included."""
     ids = typed_ids(ignore)
     return log.select(F.get(ids, 0).alias("src"), F.explode(ids).alias("dst"))
 
 
 def identity_edges(log: DataFrame, ignore: list[str] | None = None) -> DataFrame:
     """A star per row from its first id to each of its ids, itself included; repeats collapse."""
-    return _star_links(log, ignore).distinct()
+    return log_links(log, ignore).distinct()
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
@@ -57,23 +59,27 @@ def _oriented(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _with_least(edges: DataFrame, least: DataFrame, vertex: str, total: int) -> DataFrame:
+    """``edges`` with the minimum ``m`` of their ``vertex``; ``least`` also has its edges' number."""
+    return spread_join(edges, least.drop("n"), vertex, least, total)
+
+
+def _large_star(e: DataFrame, total: int) -> DataFrame:
     # For each vertex u, m(u) is the smallest of u and its neighbours; every neighbour larger
     # than u is re-linked to m(u).
     sym = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    mins = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    mins = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("*").alias("n"))
     # Repeated links are harmless to the small-star step, whose result is made distinct.
-    return (sym.filter(F.col("v") > F.col("u"))
-            .join(mins, "u")
+    return (_with_least(sym.filter(F.col("v") > F.col("u")), mins, "u", total)
             .select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, total: int) -> DataFrame:
     # For each vertex u, its smaller neighbours and u itself are re-linked to the smallest of
     # them.  Edges are oriented, so u's smaller neighbours are the b of its (u, b) edges.
-    mins = e.groupBy("a").agg(F.min("b").alias("m"))
-    linked = (e.join(mins, "a")
+    mins = e.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+    linked = (_with_least(e, mins, "a", total)
               .filter(F.col("b") != F.col("m"))
               .select(F.col("b").alias("a"), F.col("m").alias("b")))
     return linked.unionByName(mins.select("a", F.col("m").alias("b"))).distinct()
@@ -110,8 +116,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     checkpoint_root(vertices.sparkSession)
     e, count = _checkpoint_counted(_oriented(edges))
     while True:
-        # The small star reads the large star's links twice, so they are stored first.
-        e, new_count = _checkpoint_counted(_small_star(_large_star(e).checkpoint()))
+        # The small star reads the large star's links several times, so they are stored first.
+        links, total = _checkpoint_counted(_large_star(e, count))
+        e, new_count = _checkpoint_counted(_small_star(links, total))
         if new_count == count and _is_star_forest(e):
             break
         count = new_count
@@ -126,7 +133,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def log_components(log: DataFrame, ignore: list[str] | None = None) -> DataFrame:
     """Persons of the log: ``(id, component)`` for every typed device id not in ``ignore``."""
     # The components job makes its edges distinct itself, after orienting them.
-    return connected_components(identity_vertices(log, ignore), _star_links(log, ignore))
+    return connected_components(identity_vertices(log, ignore), log_links(log, ignore))
 
 
 def attach_component(log: DataFrame, components: DataFrame,
@@ -135,9 +142,9 @@ def attach_component(log: DataFrame, components: DataFrame,
     through its first id only.  Returns the ``keep`` columns, ``first_id`` and ``user_id``."""
     keep = keep if keep is not None else ["sessionid", "requestmode"]
     comp = components.select(F.col("id").alias("first_id"), F.col("component").alias("user_id"))
-    return (id_rows(log, keep, ignore).drop("ids")
-            .join(comp, "first_id", "inner")
-            .select(*keep, "first_id", "user_id"))
+    rows = id_rows(log, keep, ignore).drop("ids")
+    counts = id_rows(log, [], ignore).groupBy("first_id").agg(F.count("*").alias("n"))
+    return spread_join(rows, comp, "first_id", counts, log.count()).select(*keep, "first_id", "user_id")
 
 
 def identity_component_sizes(log: DataFrame, components: DataFrame) -> DataFrame:
@@ -149,3 +156,14 @@ def identity_component_sizes(log: DataFrame, components: DataFrame) -> DataFrame
             .groupBy("n_ids")
             .agg(F.count(F.lit(1)).alias("components"),
                  F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("log_rows")))
+
+
+def shared_ids(log: DataFrame, least: int = 2) -> DataFrame:
+    """``(id, other_kind, n_ids)``: ids that share rows with ``least`` or more different ids of one
+    other kind.  Such ids are placeholders, or devices that passed on, and join strangers."""
+    ids = typed_ids()
+    pairs = (log.select(F.explode(ids).alias("id"), ids.alias("ids"))
+             .select("id", F.explode("ids").alias("other")).filter("id <> other").distinct())
+    # Distinct pairs are spread by both ids, so a placeholder's partners are counted in many tasks.
+    return (pairs.groupBy("id", F.substring_index("other", ":", 1).alias("other_kind"))
+            .agg(F.count("*").alias("n_ids")).filter(F.col("n_ids") >= least))

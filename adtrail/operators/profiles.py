@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions.ids import has_device_id, primary_id
-from adtrail.operators.identity import id_rows, log_components
+from adtrail.operators.identity import (connected_components, id_rows, identity_vertices,
+                                        log_components, log_links)
 from adtrail.operators.tags import tag_events
 
 
@@ -35,16 +36,26 @@ def device_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame,
     return tags.groupBy("user_id", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
 
 
+def first_id_tags(log: DataFrame, apps: DataFrame, stop_words: DataFrame, cells: DataFrame,
+                  ignore: list[str] | None = None) -> DataFrame:
+    """``(first_id, tag, weight)``: tags of identified rows summed per first id."""
+    rows = id_rows(log, keep=log.columns, ignore=ignore)
+    return (tag_events(rows, apps, stop_words, cells, keep=["first_id"])
+            .groupBy("first_id", "tag").agg(F.sum("weight").alias("weight")))
+
+
+def person_tags(tags: DataFrame, components: DataFrame) -> DataFrame:
+    """``tags`` (``first_id``, ``tag``, ``weight``) summed per person, as ``(user_id, tag, weight)``."""
+    comp = components.select(F.col("id").alias("first_id"), F.col("component").alias("user_id"))
+    return (tags.join(comp, "first_id")
+            .groupBy("user_id", "tag").agg(F.sum("weight").cast("bigint").alias("weight")))
+
+
 def unified_profile_tags(log: DataFrame, apps: DataFrame, stop_words: DataFrame,
                          cells: DataFrame, components: DataFrame,
                          ignore: list[str] | None = None) -> DataFrame:
     """Long form of the person profiles: ``(user_id, tag, weight)`` per person and tag."""
-    rows = id_rows(log, keep=log.columns, ignore=ignore)
-    per_first_id = (tag_events(rows, apps, stop_words, cells, keep=["first_id"])
-                    .groupBy("first_id", "tag").agg(F.sum("weight").alias("weight")))
-    comp = components.select(F.col("id").alias("first_id"), F.col("component").alias("user_id"))
-    return (per_first_id.join(comp, "first_id")
-            .groupBy("user_id", "tag").agg(F.sum("weight").cast("bigint").alias("weight")))
+    return person_tags(first_id_tags(log, apps, stop_words, cells, ignore), components)
 
 
 def pack_profiles(tags_long: DataFrame, components: DataFrame) -> DataFrame:
@@ -68,6 +79,31 @@ def unified_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame,
     return pack_profiles(unified_profile_tags(log, apps, stop_words, cells, comps, ignore), comps)
 
 
+def lifetime_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame, cells: DataFrame,
+                      history: DataFrame, dt: str) -> DataFrame:
+    """One lasting profile per person from the log of day ``dt`` and all profiles stored before it.
+
+    Log rows and stored profiles link ids in one graph, so that a person is found again although
+    their key or devices changed.  Returns ``user_id``, ``ids``, ``tags`` summed over all days, and
+    ``last_dt``, the last day that the person was seen.
+    """
+    before = history.filter(F.col("dt") < dt)
+    items = parse_profile_text(before)
+    keys = before.select(F.col("rowkey").alias("src"), F.col("rowkey").alias("dst"), "dt").distinct()
+    stored = keys.unionByName(items.filter("weight = 0").select(
+        F.col("rowkey").alias("src"), F.col("item").alias("dst"), "dt"))
+    ids = identity_vertices(log)
+    links = log_links(log).unionByName(stored.select("src", "dst"))
+    components = connected_components(ids.union(stored.select("dst")), links)
+
+    tags = first_id_tags(log, apps, stop_words, cells).unionByName(
+        items.filter("weight <> 0").select(F.col("rowkey").alias("first_id"), F.col("item").alias("tag"), "weight"))
+    seen = ids.select("id", F.lit(dt).alias("dt")).unionByName(stored.select(F.col("dst").alias("id"), "dt"))
+    last = (seen.groupBy("id").agg(F.max("dt").alias("dt")).join(components, "id")
+            .groupBy(F.col("component").alias("user_id")).agg(F.max("dt").alias("last_dt")))
+    return pack_profiles(person_tags(tags, components), components).join(last, "user_id")
+
+
 def audience_by_tag(tags_long: DataFrame) -> DataFrame:
     """Per tag, the number of persons carrying it and their summed weight.  ``tags_long`` has
     one row per (user_id, tag)."""

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from adtrail.operators import geo as G
 from adtrail.plans import sql_parts as SQL
 from adtrail.plans.inputs import Inputs
-from adtrail.session import fresh_path
 from adtrail.sinks.stores import write_table
+from adtrail.sources.tables import GEO_CELLS
+from adtrail.storage import write_version
 
 
 def with_geo_cell(spark: SparkSession, tables_dir: str, precision: int = 6) -> DataFrame:
@@ -38,11 +39,11 @@ def with_business_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_geo_cells(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Fill unresolved cells from stored replies and write the new cell table (a new version
-    at ``out``) for later runs; returns it."""
+    """Fill unresolved cells from stored replies and write the new cell table, which becomes the
+    current one for later runs (or goes to ``out``); returns it."""
     inp = Inputs(spark, tables_dir)
     refreshed = G.refresh_geo_cells(inp.log, inp.cells, inp.responses)
-    return write_table(refreshed, out or fresh_path(spark, "geo_cells"))
+    return write_table(refreshed, out) if out else write_version(refreshed, GEO_CELLS)
 
 
 def events_by_geo_cell(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,6 +46,11 @@ def attach_component(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.attach_component(log, I.log_components(log))
 
 
+def shared_device_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids seen with several different ids of one other kind, such as placeholders."""
+    return I.shared_ids(Inputs(spark, tables_dir).log)
+
+
 def identity_component_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many persons have each number of ids, and their log rows."""
     log = Inputs(spark, tables_dir).log
@@ -63,6 +68,12 @@ IDENTITY_EDGES_SQL = f"""SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst
 FROM (SELECT {SQL.TYPED_IDS} AS ids FROM ad_log) WHERE len(ids) > 0"""
 
 
+SHARED_DEVICE_IDS_SQL = f"""WITH rows AS (SELECT DISTINCT {SQL.TYPED_IDS} AS ids FROM ad_log),
+pairs AS (SELECT id, unnest(ids) AS other FROM (SELECT unnest(ids) AS id, ids FROM rows))
+SELECT id, split_part(other, ':', 1) AS other_kind, count(DISTINCT other) AS n_ids
+FROM pairs WHERE id <> other GROUP BY id, other_kind HAVING count(DISTINCT other) >= 2"""
+
+
 def connected_components_sql(source: str = "ad_log") -> str:
     return f"WITH RECURSIVE {SQL.components_ctes(source)} SELECT id, component FROM comps"
 

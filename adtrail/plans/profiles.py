@@ -37,6 +37,12 @@ def unified_profiles(spark: SparkSession, tables_dir: str,
     return P.pack_profiles(tags, components)
 
 
+def lifetime_profiles(spark: SparkSession, tables_dir: str, dt: str = SNAPSHOT_DAY) -> DataFrame:
+    """One lasting profile per person from the log of day ``dt`` and all profiles stored before."""
+    inp = Inputs(spark, tables_dir)
+    return P.lifetime_profiles(inp.log, inp.apps, inp.stop_words, inp.cells, inp.history, dt)
+
+
 def audience_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tag, the persons carrying it and their total weight."""
     _, tags = _unified(Inputs(spark, tables_dir))
@@ -128,7 +134,7 @@ def device_profiles_sql(source: str = "ad_log") -> str:
 FROM ({SQL.tag_rows('user_id', SQL.enriched_log(base))}) GROUP BY user_id, tag"""
 
 
-def _unified_ctes(source: str = "ad_log") -> str:
+def unified_ctes(source: str = "ad_log") -> str:
     base = f"(SELECT *, ({SQL.TYPED_IDS})[1] AS first_id FROM {source} WHERE len({SQL.TYPED_IDS}) > 0)"
     return f"""{SQL.components_ctes(source)},
 person_tags AS (
@@ -142,12 +148,12 @@ profiles AS (SELECT m.user_id, m.ids, p.tags FROM members m LEFT JOIN packed p O
 
 
 def unified_profiles_sql(source: str = "ad_log") -> str:
-    return f"WITH RECURSIVE {_unified_ctes(source)} SELECT * FROM profiles"
+    return f"WITH RECURSIVE {unified_ctes(source)} SELECT * FROM profiles"
 
 
 DEVICE_PROFILES_SQL = device_profiles_sql()
 UNIFIED_PROFILES_SQL = unified_profiles_sql()
-AUDIENCE_BY_TAG_SQL = f"""WITH RECURSIVE {_unified_ctes()}
+AUDIENCE_BY_TAG_SQL = f"""WITH RECURSIVE {unified_ctes()}
 SELECT tag, count(*) AS people, CAST(sum(weight) AS BIGINT) AS weight FROM person_tags GROUP BY tag"""
 
 _ITEM = "'(?s)^(.*),([+-]?[0-9]+)$'"
@@ -161,14 +167,37 @@ WHERE w IS NOT NULL GROUP BY rowkey, dt, item"""
 
 def profile_history_merge_sql(dt: str = SNAPSHOT_DAY) -> str:
     """The store after writing day ``dt``: other days unchanged, day ``dt`` replaced."""
-    return f"""WITH RECURSIVE {_unified_ctes()}
+    return f"""WITH RECURSIVE {unified_ctes()}
 SELECT rowkey, dt, tags FROM profile_history WHERE dt IS DISTINCT FROM '{dt}'
 UNION ALL
 SELECT user_id AS rowkey, '{dt}' AS dt, {SQL.profile_text_sql('tags', 'ids')} AS tags FROM profiles"""
 
 
 def unified_profile_snapshot_sql(dt: str = SNAPSHOT_DAY) -> str:
-    return f"WITH RECURSIVE {_unified_ctes()} SELECT *, DATE '{dt}' AS dt FROM profiles"
+    return f"WITH RECURSIVE {unified_ctes()} SELECT *, DATE '{dt}' AS dt FROM profiles"
 
 APPROX_AUDIENCE_BY_TAG_SQL = f"""SELECT tag, CAST(count(*) AS DOUBLE) AS users_est
 FROM ({DEVICE_PROFILES_SQL}) GROUP BY tag"""
+
+LIFETIME_PROFILES_SQL = f"""WITH RECURSIVE items AS (
+  SELECT * FROM ({READ_PROFILE_HISTORY_SQL}) WHERE dt < '{SNAPSHOT_DAY}'),
+stored AS (SELECT rowkey AS src, rowkey AS dst, dt FROM profile_history WHERE dt < '{SNAPSHOT_DAY}'
+           UNION SELECT rowkey, item, dt FROM items WHERE weight = 0),
+base AS (SELECT *, ({SQL.TYPED_IDS})[1] AS first_id FROM ad_log WHERE len({SQL.TYPED_IDS}) > 0),
+log_ids AS (SELECT first_id AS src, unnest({SQL.TYPED_IDS}) AS dst FROM base),
+e AS (SELECT src, dst FROM log_ids UNION SELECT src, dst FROM stored),
+und AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+reach(id, r) AS (SELECT a, a FROM und UNION SELECT reach.id, und.b FROM reach JOIN und ON reach.r = und.a),
+comps AS (SELECT id, min(r) AS component FROM reach GROUP BY id),
+tags AS (
+  SELECT c.component AS user_id, x.tag, CAST(sum(x.weight) AS BIGINT) AS weight FROM (
+    {SQL.tag_rows('first_id', SQL.enriched_log('base'))}
+    UNION ALL SELECT rowkey, item, weight FROM items WHERE weight <> 0) x JOIN comps c ON x.first_id = c.id
+  GROUP BY c.component, x.tag),
+packed AS (SELECT user_id, map_from_entries(list({{'k': tag, 'v': weight}} ORDER BY tag)) AS tags
+           FROM tags GROUP BY user_id),
+seen AS (SELECT dst AS id, '{SNAPSHOT_DAY}' AS dt FROM log_ids UNION SELECT dst, dt FROM stored),
+people AS (SELECT c.component AS user_id, list(DISTINCT c.id ORDER BY c.id) AS ids, max(s.dt) AS last_dt
+           FROM comps c JOIN seen s ON c.id = s.id GROUP BY c.component)
+SELECT p.user_id, p.ids, coalesce(t.tags, MAP {{}}) AS tags, p.last_dt
+FROM people p LEFT JOIN packed t ON p.user_id = t.user_id"""

@@ -18,6 +18,8 @@ from adtrail.sinks.files import read_json_partitioned, write_json, write_json_pa
 from adtrail.sinks.stores import write_table
 from adtrail.session import fresh_path
 from adtrail.sources.dictionaries import app_lookup_updates, upsert_lookup
+from adtrail.sources.tables import APP_LOOKUP
+from adtrail.storage import write_version
 
 PREVIEW_ROWS = 20
 
@@ -72,6 +74,13 @@ def app_report(spark: SparkSession, tables_dir: str, show: bool = True) -> DataF
     return report
 
 
+def app_report_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exclusive-rule measures per app name and day of request, for daily trends."""
+    inp = Inputs(spark, tables_dir)
+    return R.kpi_report(L.fill_app_name(inp.log, inp.apps),
+                        ["appname", F.substring("requestdate", 1, 10).alias("day")], "exclusive")
+
+
 def app_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The app report as ``name ： values`` lines."""
     return R.named_report_lines(app_report(spark, tables_dir, show=False), "appname")
@@ -103,11 +112,11 @@ def fill_app_name_from_lookup(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def upsert_app_lookup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Write the stored app lookup updated from the dictionary as a new table version and
-    return it."""
+    """Write the stored app lookup updated from the dictionary, which becomes the current one for
+    later runs (or goes to ``out``); returns it."""
     inp = Inputs(spark, tables_dir)
     merged = upsert_lookup(inp.app_lookup, app_lookup_updates(inp.app_dict_lines))
-    return write_table(merged, out or fresh_path(spark, "app_lookup"))
+    return write_table(merged, out) if out else write_version(merged, APP_LOOKUP)
 
 
 def channel_report(spark: SparkSession, tables_dir: str, show: bool = True) -> DataFrame:
@@ -208,6 +217,7 @@ _FILLED_FROM_DICT = f"""(SELECT l.* REPLACE (CASE WHEN l.appname <> '' THEN l.ap
 
 FILL_APP_NAME_SQL = f"SELECT sessionid, requestmode, appid, appname FROM {_FILLED_FROM_DICT}"
 APP_REPORT_SQL = kpi_sql("appname", _FILLED_FROM_DICT, "exclusive")
+APP_REPORT_BY_DAY_SQL = kpi_sql("appname, substr(requestdate, 1, 10) AS day", _FILLED_FROM_DICT, "exclusive")
 
 _LOOKUP_UPDATES = f"""(SELECT f[5] AS lookup_key, arg_max(f[1], line_no) AS lookup_value
  FROM (SELECT line_no, string_split(regexp_replace(line, '\\r$', ''), chr(9)) AS f FROM app_dict)

@@ -51,6 +51,20 @@ def typed_lines(lines: str = "ad_log_lines") -> str:
             f"(SELECT line_id, {split_line()} AS f FROM {lines}) WHERE len(f) >= {N_LOG_FIELDS})")
 
 
+def file_accounts_sql(lines: str = "ad_log_lines") -> str:
+    """Per file: its lines, those loaded and rejected, and the numbers that do not parse."""
+    t = r"regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+    parses = {"i": f"regexp_full_match(x, {INT_GRAMMAR}) AND TRY_CAST(x AS INTEGER) IS NOT NULL",
+              "d": f"regexp_full_match({t}, {DOUBLE_GRAMMAR})"}
+    bad = " + ".join(
+        f"len(list_filter([{', '.join(f'f[{i + 1}]' for i, (_, k) in enumerate(LOG_FIELDS) if k == kind)}], "
+        f"lambda x: NOT ({rule})))" for kind, rule in parses.items())
+    return f"""SELECT file, count(*) AS lines, count(*) FILTER (len(f) >= {N_LOG_FIELDS}) AS loaded,
+  count(*) FILTER (len(f) < {N_LOG_FIELDS}) AS rejected,
+  CAST(coalesce(sum({bad}) FILTER (len(f) >= {N_LOG_FIELDS}), 0) AS BIGINT) AS bad_numbers
+FROM (SELECT file, {split_line()} AS f FROM {lines}) GROUP BY file"""
+
+
 _PAID = "iseffective = 1 AND isbilling = 1"
 
 

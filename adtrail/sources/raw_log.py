@@ -10,10 +10,13 @@ Everything here is one narrow projection: read, split, filter, type, write - no
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.functions.parse import lenient_double, lenient_int
+from adtrail.functions.parse import (lenient_double, lenient_int, parses_as_double,
+                                     parses_as_int)
 from adtrail.schema import LOG_FIELDS, N_LOG_FIELDS
 
 
@@ -65,6 +68,15 @@ def typed_columns(fields: Column) -> list[Column]:
     return out
 
 
+def bad_numbers(fields: Column) -> Column:
+    """How many numeric fields of a split record do not parse."""
+    def failing(kind: str, parses: Callable[[Column], Column]) -> Column:
+        of_kind = F.array(*[F.get(fields, i) for i, (_, k) in enumerate(LOG_FIELDS) if k == kind])
+        return F.size(F.filter(of_kind, lambda c: ~parses(c)))
+
+    return failing("i", parses_as_int) + failing("d", parses_as_double)
+
+
 def apply_log_schema(fields: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Name and type the 85 columns of split records.  ``keep`` carries extra columns along."""
     return fields.select(*(keep or []), *typed_columns(F.col("fields")))

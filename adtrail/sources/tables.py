@@ -7,8 +7,10 @@ so a job that needs two columns of the 85-column log reads only those two from t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from adtrail.schema import LOG_SCHEMA
+from adtrail.storage import current_version
 
 AD_LOG = "ad_log"
 AD_LOG_LINES = "ad_log_lines"
@@ -39,12 +41,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, infer: bool = False) -> DataFrame:
-    """Read the Parquet table ``name`` from ``tables_dir``, with its known schema unless
-    ``infer`` is set or the table is not one of the known ones."""
-    reader = spark.read
-    if not infer and name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    """Read the Parquet table ``name``: its current version if a job has renewed it in the
+    session's store, else the one in ``tables_dir``.  It has its known schema unless ``infer`` is
+    set or the table is not one of the known ones."""
+    path = current_version(spark, name) or table_path(tables_dir, name)
+    if infer or name not in SCHEMAS:
+        return spark.read.parquet(path)
+    schema = T.StructType.fromDDL(SCHEMAS[name]) if isinstance(SCHEMAS[name], str) else SCHEMAS[name]
+    # A folder per load, as the log has, would add a column.
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:

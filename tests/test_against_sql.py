@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adtrail.plans import geo, identity, ingest, profiles, reports, tagging
+from adtrail.plans import audiences, geo, identity, ingest, profiles, reports, tagging
 from tests.helpers import compare, duck, tables_dir
 
 # (job, SQL stating its result, whether row order is part of the result)
@@ -23,6 +23,11 @@ CASES = [
     (identity.with_primary_id, identity.WITH_PRIMARY_ID_SQL, False),
     (identity.with_all_ids, identity.WITH_ALL_IDS_SQL, False),
     (profiles.unified_profiles, profiles.UNIFIED_PROFILES_SQL, False),
+    (identity.shared_device_ids, identity.SHARED_DEVICE_IDS_SQL, False),
+    (profiles.lifetime_profiles, profiles.LIFETIME_PROFILES_SQL, False),
+    (audiences.campaign_reach_frequency, audiences.CAMPAIGN_REACH_FREQUENCY_SQL, False),
+    (audiences.lookalike_audience, audiences.LOOKALIKE_AUDIENCE_SQL, False),
+    (reports.app_report_by_day, reports.APP_REPORT_BY_DAY_SQL, False),
     (profiles.device_profiles, profiles.DEVICE_PROFILES_SQL, False),
     (profiles.audience_by_tag, profiles.AUDIENCE_BY_TAG_SQL, False),
     (profiles.approx_audience_by_tag, profiles.APPROX_AUDIENCE_BY_TAG_SQL, False),
