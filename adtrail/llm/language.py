@@ -13,7 +13,6 @@ Ties go to the language that sorts first.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ from adtrail.llm.common import table
 
 UNKNOWN = "und"
 FEATURES = 1 << 14
-LETTER = re.compile(r"[^\W\d_]")
 # Labelled texts per language that a model is fitted on, about; and landmarks among them.
 TEXTS_PER_LANGUAGE = 200
 LANDMARKS_PER_LANGUAGE = 40
@@ -64,7 +62,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         languages, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
         if not self.languages or not known:
             return languages, scores
         values = self.kernel(np.stack([presence(texts[i]) for i in known])) @ self.weights
@@ -115,16 +113,20 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text",
     """The ``keep`` columns (default: all) with ``lang_pred`` and ``score``; columns that
     already have these names are replaced."""
     kept = [c for c in keep or documents.columns if c not in ("lang_pred", "score")]
-    schema = documents.select(*kept).schema.add("lang_pred", "string").add("score", "double")
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), BATCH_TEXTS):
-                part = batch.iloc[at:at + BATCH_TEXTS]
-                languages, scores = model.predict(list(part["_text"]))
-                yield part.drop(columns="_text").assign(lang_pred=languages, score=scores)
-
-    return documents.select(*kept, F.col(text).alias("_text")).mapInPandas(predict, schema)
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        languages, scores = [], []
+        for at in range(0, len(texts), BATCH_TEXTS):
+            found = model.predict([t if isinstance(t, str) else None for t in texts.iloc[at:at + BATCH_TEXTS]])
+            languages += found[0]
+            scores += found[1]
+        return pd.DataFrame({"lang_pred": languages, "score": scores})
+
+    # Only texts go to Python, and only predictions come back.  Filters on these must not repeat them.
+    found = predict.asNondeterministic()(F.col(text)).alias("found_language")
+    return documents.select(*[F.col(c) for c in kept], found).select(
+        *kept, "found_language.lang_pred", "found_language.score")
 
 
 def held_out(key: str = "doc_id") -> Column:

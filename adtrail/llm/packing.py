@@ -151,3 +151,16 @@ def pack_texts(documents: DataFrame, tokenizer_path: str | None = None) -> DataF
     """The packing of ``documents`` with the lower-case word vocabulary."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack(token_pieces(documents, read_tokenizer(path)))
+
+
+def pack_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The packing of ``documents`` with each piece's ``token_ids`` (little-endian unsigned 32-bit)
+    and ``document``, a number that the pieces of one row share, whatever its id."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = stored(token_pieces(documents, read_tokenizer(path), with_ids=True)
+                    .withColumn("key", F.monotonically_increasing_id()), "token-pieces")
+    packed = pack(pieces.select(F.col("key").alias("doc_id"), F.lit(0).alias("piece"), "start", "length",
+                                "ids_crc32"))
+    places = packed.select(F.col("doc_id").alias("key"), "sequence_id", "offset")
+    # The pieces of a document were numbered one after another.
+    return pieces.join(places, "key").withColumn("document", F.col("key") - F.col("piece")).drop("key")

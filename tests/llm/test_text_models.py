@@ -20,11 +20,11 @@ def test_languages_of_held_out_documents(spark):
 def test_language_of_odd_texts(spark):
     rows = [(i, t, lang, "x") for i, (t, lang) in enumerate([
         ("the house and the garden", "en"), ("das Haus und der Garten", "de"), (None, "en"),
-        ("", None), ("12 + 3!", "de"), ("a", None), ("der " * 50_000, None)])]
+        ("", None), ("12 + 3!", "de"), ("a", None), ("der " * 50_000, None), ("\u00bd 10 \u00b2", "en")])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
     got = [r.lang_pred for r in
            language.identify(docs, language.fit(docs)).orderBy("doc_id").collect()]
-    assert got[:5] == ["en", "de", "und", "und", "und"] and got[6] == "de"
+    assert got[:5] == ["en", "de", "und", "und", "und"] and got[6:] == ["de", "und"]
     nothing = language.fit(docs.filter("false"))
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
 
