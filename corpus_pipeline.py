@@ -3,6 +3,10 @@
 Each stage takes the session, the documents its predecessor kept and the folder of stored tables,
 and returns the documents it keeps, with the columns of ``documents``; the last stage returns the
 packing.  ``run`` applies them in order and stores each result for the next.
+
+Documents with null or empty texts have no language and go.  Ids may be missing or repeated: every
+row counts as a document of its own.  Columns other than those of ``documents`` are left out, and an
+empty table gives an empty packing.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.llm import language, near_duplicates, packing, quality, secret_scan
-from adtrail.llm.common import small_side, stored, table
+from adtrail.llm.common import last_stored, small_side, stored, table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # A text that scores less is like none of the languages learned.
@@ -57,8 +61,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents in sequences of 2048 tokens."""
-    return packing.pack_texts(docs)
+    """The pieces of all documents with their token ids and places in sequences of 2048 tokens."""
+    return packing.pack_tokens(docs)
 
 
 STAGES = [
@@ -72,7 +76,6 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the stored documents."""
-    docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    steps = [(name.replace(" ", "-"), lambda docs, stage=stage: stage(spark, docs, sf_dir))
+             for name, stage in STAGES]
+    return last_stored(table(spark, sf_dir, "documents"), steps)
