@@ -7,7 +7,8 @@ hypothesis test drops most candidates after a few columns.  What is left is meas
 the original vectors, in double precision.
 
 Null vectors, zero vectors and vectors with null or non-finite components take no part, nor do
-vectors whose dimension is not the table's commonest.  Equal scores rank by smaller id.
+vectors whose dimension is not the table's commonest.  Equal scores rank by smaller id.  Repeated
+rows count once.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ VECTORS_PER_LIST = 200
 MAX_LISTS = 1024
 PROBED_SHARE, LEAST_PROBED = 0.7, 16
 BLOCK_ROWS = 20_000  # candidates, or queries, that one task compares at a time, about
+VALUES_AT_ONCE = 8_000_000  # vector components that all pairs compared at a time have, about
 FIRST_COLUMNS = 16
+FEW_LEFT = 0.1  # from this share of pairs on, the rest are measured one by one
 # How sure the test must be: at 2.1 it drops a true neighbour about once in a thousand.
 CONFIDENCE = 2.1
 
@@ -61,36 +64,53 @@ def fit_centres(sample: np.ndarray, lists: int, rounds: int = 10) -> np.ndarray:
 
 
 def scan(queries: np.ndarray, candidates: np.ndarray, k: int,
-         skip: np.ndarray | None = None) -> Iterator[np.ndarray]:
-    """For each rotated unit query, the candidates that may be among its ``k`` nearest.
+         own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The places of queries and of the candidates that may be among their ``k`` nearest, in pairs.
 
-    ``skip`` is the place of the query itself among the candidates, or -1.
+    Both are rotated unit vectors.  ``own`` is the place of each query itself among the candidates,
+    or -1.
     """
-    dimension = candidates.shape[1]
-    edges = [0]
-    while edges[-1] < dimension:
-        edges.append(min(dimension, max(FIRST_COLUMNS, 2 * edges[-1])))
-    first = edges[1]
-    sizes = (candidates[:, :first] ** 2).sum(axis=1)
-    for i, query in enumerate(queries):
-        partial = sizes + query[:first] @ query[:first] - 2 * (candidates[:, :first] @ query[:first])
-        if skip is not None and skip[i] >= 0:
-            partial[skip[i]] = np.inf
-        alive = np.flatnonzero(np.isfinite(partial))
-        if len(alive) <= k:
-            yield alive
-            continue
-        closest = np.argpartition(partial, k - 1)[:k]
-        limit = ((candidates[closest] - query) ** 2).sum(axis=1).max()
-        partial = partial[alive]
-        for start, end in zip(edges[1:], [*edges[2:], None]):
-            share = start / dimension
-            bound = limit * share * (1 + CONFIDENCE / np.sqrt(start)) ** 2 if share < 1 else limit
-            keep = partial <= bound + 1e-9
-            alive, partial = alive[keep], partial[keep]
-            if end is not None:
-                partial = partial + ((candidates[alive, start:end] - query[start:end]) ** 2).sum(axis=1)
-        yield alive
+    dimension, each = candidates.shape[1], np.arange(len(queries))
+    partial = np.zeros((len(queries), len(candidates)))
+    if own is not None:
+        partial[each[own >= 0], own[own >= 0]] = np.inf
+    rows = columns = None  # the pairs left, once they are few
+    start, limit = 0, np.full(len(queries), np.inf)
+    while start < dimension:
+        end = min(dimension, max(FIRST_COLUMNS, 2 * start))
+        one, other = queries[:, start:end], candidates[:, start:end]
+        if rows is None:
+            partial += (one ** 2).sum(axis=1)[:, None] + (other ** 2).sum(axis=1) - 2 * (one @ other.T)
+        else:
+            partial = partial + ((one[rows] - other[columns]) ** 2).sum(axis=1)
+        if not start and len(candidates) > k:
+            closest = np.argpartition(partial, k - 1, axis=1)[:, :k]
+            whole = ((candidates[closest] - queries[:, None]) ** 2).sum(axis=2)
+            limit = np.where(np.isinf(np.take_along_axis(partial, closest, 1)), np.inf, whole).max(axis=1)
+        share = end / dimension
+        bound = limit * (share * (1 + CONFIDENCE / np.sqrt(end)) ** 2 if share < 1 else 1) + 1e-9
+        if rows is None:
+            keep = (partial <= bound[:, None]) & np.isfinite(partial)
+            if end == dimension or keep.mean() < FEW_LEFT:
+                rows, columns = np.nonzero(keep)
+                partial = partial[rows, columns]
+        else:
+            keep = partial <= bound[rows]
+            rows, columns, partial = rows[keep], columns[keep], partial[keep]
+        start = end
+    return rows, columns
+
+
+def best_pairs(asked: np.ndarray, there: np.ndarray, ids: np.ndarray, own: np.ndarray, turn: np.ndarray,
+               k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of the queries, and the ids and scores of the ``k`` nearest of each."""
+    rows, columns = scan(asked @ turn, there @ turn, k, own)
+    # Row by row, so that equal vectors have equal scores wherever they stand.
+    scores = (asked[rows] * there[columns]).sum(axis=1)
+    order = np.lexsort((ids[columns], -scores, rows))
+    rows, columns, scores = rows[order], columns[order], scores[order]
+    first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    return rows[first], ids[columns[first]], scores[first]
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
@@ -157,24 +177,24 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
                               F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
 
     def search(wanted: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(wanted) and len(there):
+            there = there.drop_duplicates("vec_id").sort_values("vec_id")
             exact, ids = unit_rows(np.stack(there["vector"])), there["vec_id"].to_numpy()
-            asked = unit_rows(np.stack(wanted["vector"]))
-            order = np.argsort(ids, kind="stable")
-            at = np.searchsorted(ids, wanted["vec_id"], sorter=order).clip(max=len(ids) - 1)
-            skip = np.where(ids[order[at]] == wanted["vec_id"], order[at], -1)
-            for i, alive in enumerate(scan(asked @ turn, exact @ turn, k, skip)):
-                alive = alive[ids[alive] != wanted["vec_id"].iat[i]]
-                scores = exact[alive] @ asked[i]
-                best = np.lexsort((ids[alive], -scores))[:k]
-                found.append(pd.DataFrame({"query_id": wanted["vec_id"].iat[i],
-                                           "vec_id": ids[alive[best]], "score": scores[best]}))
-        return pd.concat(found) if found else pd.DataFrame(
-            {"query_id": [], "vec_id": [], "score": []})
+            at_once = max(1, VALUES_AT_ONCE // dimension // max(len(ids), 10 * k))
+            for start in range(0, len(wanted), at_once):
+                part = wanted.iloc[start:start + at_once]
+                names = part["vec_id"].to_numpy()
+                at = np.searchsorted(ids, names).clip(max=len(ids) - 1)
+                rows, near, scores = best_pairs(unit_rows(np.stack(part["vector"])), exact, ids,
+                                                np.where(ids[at] == names, at, -1), turn, k)
+                found.append(pd.DataFrame({"query_id": names[rows], "vec_id": near, "score": scores}))
+        return pd.concat(found[1:] or found)
 
     keys = ["list", "block", "query_block"]
     found = queries.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(search, result)
+    # A repeated query finds its neighbours more than once.
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -37,6 +37,32 @@ def test_neighbours_of_odd_vectors(spark):
     assert neighbours.nearest(table.filter("false"), F.lit(True)).count() == 0
 
 
+def test_equal_vectors_rank_by_id_and_repeated_rows_count_once(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.standard_normal(37).tolist()) for i in range(1500)]
+    same = [11, 402, 403, 777, 1204, 1499]
+    for i in same:
+        rows[i] = (i, rows[11][1])
+    rows[0] = (0, [x + 0.01 for x in rows[11][1]])
+    table = spark.createDataFrame(rows + [rows[0], rows[402], rows[402]], "vec_id long, embedding array<float>")
+    got = neighbours.nearest(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in got] == list(enumerate(same[:5], 1))
+    assert len({r.score for r in got}) == 1
+
+
+def test_scan_keeps_the_nearest_of_many_lists(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((12_000, 32)).astype(np.float32)  # 60 lists, of which 42 are searched
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, F.col("vec_id") % 50 == 0).toPandas()
+    units, hits = neighbours.unit_rows(vectors), 0
+    for i, part in found.groupby("query_id"):
+        scores = units @ units[i]
+        scores[i] = -2
+        hits += len(set(np.argsort(-scores)[:5]) & set(part["vec_id"]))
+    assert len(found) == 5 * 240 and hits / len(found) >= 0.9
+
+
 def test_secret_spans(spark):
     texts = [None, "", "token: short", 'é😀 API_KEY = "abcdefgh12"', "AKIA" + "Z" * 12 + " AKIAX",
              "x " * 40_000 + "0123456789abcdef" * 2, "token:secret:abcdefghijk", "ghp_" + "a1" * 18]
