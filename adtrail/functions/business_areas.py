@@ -4,15 +4,22 @@ A reply looks like ``{"status": "1", "regeocode": {"addressComponent": {"busines
 [{"name": ...}, ...]}}}``.  The names are the string ``name`` of each object in the
 ``businessAreas`` array, in array order, repeats kept.  Items that are not objects, or objects
 without a string name, are skipped.  A status that is 0 or missing, a missing level or one of
-another kind, a NULL body and malformed JSON all give an empty list.
+another kind, a NULL body and malformed JSON all give an empty list.  Of a key that an object
+repeats, the last value counts; the session must allow such keys (``allow_repeated_keys``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser accept objects that repeat a key, which it otherwise takes for
+    malformed.  The setting is read when a job runs, so it stays."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def business_area_names(body: Column, reply_key: str = "regeocode") -> Column:
     """``array<string>`` of business-area names in a geocoder reply (never NULL)."""
     # Text after the reply makes it malformed.  A parser that stops at the end of the first value

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.functions.business_areas import business_area_names, split_areas
+from adtrail.functions.business_areas import allow_repeated_keys, business_area_names, split_areas
 from adtrail.functions.geohash import (add_geohash, add_log_geohash, parsed_coordinates,
                                        valid_point)
 from adtrail.operators.joins import lookup_join
@@ -24,6 +24,7 @@ def with_geo_cell(log: DataFrame, precision: int = 6) -> DataFrame:
 
 def extract_business_areas(responses: DataFrame, reply_key: str = "regeocode") -> DataFrame:
     """``(geohash, fetched_at, areas)`` for every stored reply, areas as a list of names."""
+    allow_repeated_keys(responses.sparkSession)
     return responses.select("geohash", "fetched_at",
                             business_area_names(F.col("body"), reply_key).alias("areas"))
 
@@ -60,6 +61,7 @@ def unresolved_cells(log: DataFrame, cells: DataFrame, precision: int = 6) -> Da
 def latest_reply_areas(responses: DataFrame, reply_key: str = "regeocode") -> DataFrame:
     """Per cell, the comma-joined names of its latest reply with a body (ties: the greatest
     names text, so the choice never depends on partitioning)."""
+    allow_repeated_keys(responses.sparkSession)
     return (responses.filter(F.col("body").isNotNull())
             .select("geohash",
                     F.struct("fetched_at",

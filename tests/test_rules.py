@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from adtrail.functions.business_areas import business_area_names
 from adtrail.functions.geohash import add_geohash, add_log_geohash
 from adtrail.functions.parse import lenient_double, lenient_int
+from adtrail.operators import geo as geo_operators
 from adtrail.operators import reports as R
 from adtrail.operators.tags import tag_events
 from adtrail.schema import MEASURE_COLUMNS
@@ -183,3 +185,12 @@ def test_business_area_reply_key_is_a_parameter(spark):
         "body string")
     assert df.select(business_area_names(F.col("body"), "regeocoge")).first()[0] == ["A"]
     assert df.select(business_area_names(F.col("body"))).first()[0] == []
+
+
+def test_replies_that_repeat_a_key_keep_their_names(spark):
+    body = ('{"status":"0","status":"1","regeocode":{"addressComponent":{"businessAreas":'
+            '[{"name":"a","name":"b"},{"name":"c","id":1,"id":2}]}}}')
+    replies = spark.createDataFrame([("wx4fbx", datetime(2026, 12, 1), body)],
+                                    "geohash string, fetched_at timestamp, body string")
+    assert geo_operators.extract_business_areas(replies).first()["areas"] == ["b", "c"]
+    assert geo_operators.latest_reply_areas(replies).first()["areas"] == "b,c"
