@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtrail.operators import reports as R
+from adtrail.operators.quality import repeated_rows
 from adtrail.plans import identity, profiles, reports, tagging
 from adtrail.plans.inputs import Inputs
 from adtrail.schema import MEASURE_COLUMNS
@@ -235,3 +236,14 @@ def test_a_day_without_profiles_is_replaced(spark, scratch_dir):
     nobody = spark.createDataFrame([], "user_id string, tags map<string,bigint>, ids array<string>")
     stores.write_profile_day(nobody, path, "2026-12-02")
     assert [r.dt for r in stores.read_profile_store(spark, path).collect()] == ["2026-12-01"]
+
+
+def test_repeated_rows_moves_no_whole_rows(spark):
+    rows = [("a", 1, "d", "x", "yz", 0.0), ("a", 1, "d", "x", "yz", -0.0), ("a", 1, "d", "xy", "z", 0.0),
+            ("a", 1, "d", None, "xyz", 0.0), ("a", 1, "d", "", "xyz", 0.0), (None, 2, "d", None, None, None),
+            (None, 2, "d", None, None, None), (None, 2, "d", None, None, None)]
+    log = spark.createDataFrame(rows, "sessionid string, requestmode int, requestdate string, "
+                                      "title string, keywords string, price double")
+    found = repeated_rows(log)
+    assert sorted((r.requestmode, r.copies) for r in found.collect()) == [(1, 2), (2, 3)]
+    assert "Join" not in _plan(found)  # whole rows would be shuffled to it
