@@ -2,9 +2,9 @@
 
 Profiles are kept in long form, one row per (user, tag), for as long as possible: every sum is a
 partial aggregate, so a user with very many events - a shared placeholder id - costs one row
-per task and tag before the shuffle.  Tags are summed per first id *before* they are joined to
-the person table, which shrinks the join input from one row per tag emitted to one row per
-(first id, tag).  Only the final packed form gathers a person's tags and ids into one row.
+per task and tag before the shuffle.  Log rows are joined to the person table *before* they are
+tagged, so one narrow row is moved for all of its tags, and a very frequent id's rows are split
+by adaptive execution.  Only the final packed form gathers a person's tags and ids into one row.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from adtrail.functions.ids import has_device_id, primary_id
 from adtrail.operators.identity import (connected_components, id_rows, identity_vertices,
                                         log_components, log_links)
 from adtrail.operators.tags import tag_events
+from adtrail.session import checkpoint_root
 
 
 def identified_events(log: DataFrame) -> DataFrame:
@@ -44,18 +45,30 @@ def first_id_tags(log: DataFrame, apps: DataFrame, stop_words: DataFrame, cells:
             .groupBy("first_id", "tag").agg(F.sum("weight").alias("weight")))
 
 
-def person_tags(tags: DataFrame, components: DataFrame) -> DataFrame:
-    """``tags`` (``first_id``, ``tag``, ``weight``) summed per person, as ``(user_id, tag, weight)``."""
-    comp = components.select(F.col("id").alias("first_id"), F.col("component").alias("user_id"))
-    return (tags.join(comp, "first_id")
-            .groupBy("user_id", "tag").agg(F.sum("weight").cast("bigint").alias("weight")))
+def with_person(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """``rows`` with ``user_id``, the person of their ``first_id``."""
+    return rows.join(components.select(F.col("id").alias("first_id"),
+                                       F.col("component").alias("user_id")), "first_id")
+
+
+def person_events(log: DataFrame, apps: DataFrame, stop_words: DataFrame, cells: DataFrame,
+                  components: DataFrame, ignore: list[str] | None = None) -> DataFrame:
+    """``(user_id, tag, weight)`` of every tag of every identified row.  A row is much smaller than
+    its tags, so it is brought to its person before it is tagged."""
+    rows = with_person(id_rows(log, keep=log.columns, ignore=ignore), components)
+    return tag_events(rows, apps, stop_words, cells, keep=["user_id"])
+
+
+def summed_tags(tags: DataFrame) -> DataFrame:
+    """``tags`` (``user_id``, ``tag``, ``weight``) with one row per person and tag."""
+    return tags.groupBy("user_id", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
 
 
 def unified_profile_tags(log: DataFrame, apps: DataFrame, stop_words: DataFrame,
                          cells: DataFrame, components: DataFrame,
                          ignore: list[str] | None = None) -> DataFrame:
     """Long form of the person profiles: ``(user_id, tag, weight)`` per person and tag."""
-    return person_tags(first_id_tags(log, apps, stop_words, cells, ignore), components)
+    return summed_tags(person_events(log, apps, stop_words, cells, components, ignore))
 
 
 def pack_profiles(tags_long: DataFrame, components: DataFrame) -> DataFrame:
@@ -88,7 +101,8 @@ def lifetime_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame, ce
     ``last_dt``, the last day that the person was seen.
     """
     before = history.filter(F.col("dt") < dt)
-    items = parse_profile_text(before)
+    checkpoint_root(log.sparkSession)
+    items = parse_profile_text(before).checkpoint()  # read several times below
     keys = before.select(F.col("rowkey").alias("src"), F.col("rowkey").alias("dst"), "dt").distinct()
     stored = keys.unionByName(items.filter("weight = 0").select(
         F.col("rowkey").alias("src"), F.col("item").alias("dst"), "dt"))
@@ -96,12 +110,13 @@ def lifetime_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame, ce
     links = log_links(log).unionByName(stored.select("src", "dst"))
     components = connected_components(ids.union(stored.select("dst")), links)
 
-    tags = first_id_tags(log, apps, stop_words, cells).unionByName(
-        items.filter("weight <> 0").select(F.col("rowkey").alias("first_id"), F.col("item").alias("tag"), "weight"))
+    kept = items.filter("weight <> 0").select(F.col("rowkey").alias("first_id"), F.col("item").alias("tag"), "weight")
+    tags = person_events(log, apps, stop_words, cells, components).unionByName(
+        with_person(kept, components).select("user_id", "tag", "weight"))
     seen = ids.select("id", F.lit(dt).alias("dt")).unionByName(stored.select(F.col("dst").alias("id"), "dt"))
     last = (seen.groupBy("id").agg(F.max("dt").alias("dt")).join(components, "id")
             .groupBy(F.col("component").alias("user_id")).agg(F.max("dt").alias("last_dt")))
-    return pack_profiles(person_tags(tags, components), components).join(last, "user_id")
+    return pack_profiles(summed_tags(tags), components).join(last, "user_id")
 
 
 def audience_by_tag(tags_long: DataFrame) -> DataFrame:

@@ -95,7 +95,8 @@ def profile_changes(spark: SparkSession, tables_dir: str, dt: str = SNAPSHOT_DAY
     """
     inp = Inputs(spark, tables_dir)
     components, new_tags = _unified(inp)
-    stored = P.parse_profile_text(inp.history.filter(F.col("dt") < dt))
+    # Read several times below, so the texts are parsed once.
+    stored = P.parse_profile_text(inp.history.filter(F.col("dt") < dt)).checkpoint()
     stored_ids = stored.filter(F.col("weight") == 0).select(
         F.col("item").alias("id"), "rowkey", "dt")
     stored_tags = stored.filter(F.col("weight") != 0).select(

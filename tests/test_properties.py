@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,3 +249,9 @@ def test_repeated_rows_moves_no_whole_rows(spark):
     found = repeated_rows(log)
     assert sorted((r.requestmode, r.copies) for r in found.collect()) == [(1, 2), (2, 3)]
     assert "Join" not in _plan(found)  # whole rows would be shuffled to it
+
+
+def test_profiles_move_rows_not_tags_and_parse_the_store_once(spark, small):
+    plan = _plan(profiles.profile_changes(spark, small))
+    assert not re.search(r"hashpartitioning\(first_id#\d+, tag", plan)  # every tag of a row was shuffled
+    assert "profile_history" not in plan  # the stored texts were parsed for each use
