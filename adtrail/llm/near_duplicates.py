@@ -6,16 +6,15 @@ in both, or in short texts equal but for one shingle, so there each segment is a
 of its shingles.  There are far more segments than that needs, and what a text can spare is allocated
 by cost: it indexes only its rarest segments, and drops empty ones and parts of common passages.  Both
 texts drop in the same order, so enough of their equal segments are left, and texts that only share a
-passage hardly meet.  What shares enough segments is verified on the whole sets.
+passage hardly meet.  What shares enough segments is compared by the whole sets.
 
 The order comes from counts of the shingles of all texts.  It decides how much work there is, never
 which links are found, so counting is lossy: shingles that are rare where they are read count as unseen.
 
-Texts with equal sets form one class, and classes are compared instead of texts.  Each class is first
-compared with a central one that it shares most with; what is linked so need not be compared again
-within its component, and only pairs across components remain.  So a group of near copies costs a pair for
-each class, not one for every two.  The result names each text's class and component, and loses no
-connection between different texts.
+Texts with equal sets form one class, and classes are compared instead of texts.  Classes that may be
+linked are brought together in groups, and within a group every two are compared.  That is done on whole
+blocks of classes, which return how many links each class has and what these connect it to.  So no row is
+made for a pair, however large a group of near copies is, and every link is found and counted.
 
 A null text, or one without words, has an empty set and is linked with nothing; a text with
 fewer words than a shingle counts as one shingle.  Shingles and classes are told apart by 64-bit
@@ -50,6 +49,11 @@ COUNTED = 1 << 21
 # The rarity of shingles that are not among the common ones.
 UNSEEN = 1 << 20
 
+# Segments that more rows have are not paired up.
+FEW = 32
+# Classes and shingles in a block, about: two blocks are compared at a time.
+BLOCK_CLASSES, BLOCK_SHINGLES = 500, 500_000
+
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
@@ -240,11 +244,8 @@ def common_shingles(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def indexed_segments(documents: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``(signature, node, hub)`` of all signatures that several classes have.
-
-    The hub is the most central class of a segment: the one whose segments others have most often.
-    Near copies are alike to what they were made from, and less so to each other.
-    """
+    """``(signature, node, n, first)`` of all signatures that several classes have: how many rows
+    have it, and the smallest of its classes."""
     shared_common = documents.sparkSession.sparkContext.broadcast(common)
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -265,14 +266,11 @@ def indexed_segments(documents: DataFrame, common: tuple[np.ndarray, np.ndarray]
 
     rows = documents.select("text").mapInPandas(emit, "signature long, node long")
     same = Window.partitionBy("signature")
-    shared = stored(rows.select("signature", "node", F.count("*").over(same).alias("n"),
-                                F.min("node").over(same).alias("first"),
-                                F.max("node").over(same).alias("last"))
-                    .filter("first < last").select("signature", "node", "n").distinct(), "shared-segments")
-    own = Window.partitionBy("node", band_number())
-    central = shared.withColumn("central", F.sum("n").over(own))
-    return central.select("signature", "node",
-                          F.max(F.struct("central", "node")).over(same)["node"].alias("hub"))
+    return stored(rows.select("signature", "node", F.count("*").over(same).alias("n"),
+                              F.min("node").over(same).alias("first"),
+                              F.max("node").over(same).alias("last"))
+                  .filter("first < last").select("signature", "node", "n", "first").distinct(),
+                  "shared-segments")
 
 
 def band_number() -> Column:
@@ -280,38 +278,22 @@ def band_number() -> Column:
     return F.col("signature").bitwiseAND(BANDS - 1).cast("int")
 
 
-def linked(pairs: DataFrame, documents: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of classes whose sets are alike enough, stored."""
-    pairs = stored(pairs, "pairs")
-    # Each set is made where its text is, and sent once to where its pair is compared.
-    wanted = pairs.select(F.col("a").alias("node"), "b").union(pairs.select("b", "b").distinct())
-    chosen = members.join(wanted.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"))
-    chosen = stored(wanted.join(chosen, "node"), "compared")
-
-    def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                sets = [shingle_set(t) for t in part["text"]]
-                # A repeated id also brings texts of other classes.
-                own = [class_of(s) == node for s, node in zip(sets, part["node"])]
-                yield part[["node", "b"]].assign(shingles=[s.view(np.int64) for s in sets]).loc[own]
+def candidates(shared: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of classes that connect all classes that can be linked.
 
-    sets = stored(documents.select("doc_id", "text").join(small_side(chosen), "doc_id")
-                  .select("node", "b", "text")
-                  .mapInPandas(convert, "node long, b long, shingles array<long>"), "shingle-sets")
-    one = sets.filter("node <> b").select(F.col("node").alias("a"), "b", F.col("shingles").alias("one"))
-    other = sets.filter("node = b").select("b", F.col("shingles").alias("other"))
-    both = F.size(F.array_intersect("one", "other"))
-    alike = OF * both >= SHARED * (F.size("one") + F.size("other") - both)
-    return stored(one.join(other, "b").filter(alike).select("a", "b").distinct(), "links")
-
-
-def enough(pairs: DataFrame, *ends: str) -> DataFrame:
-    """Pairs that share as many signatures of one band as linked sets do."""
-    needed = F.get(F.array(*[F.lit(b.shared) for b in size_bands()]), band_number()).alias("needed")
-    return pairs.groupBy(*ends, band_number(), needed).agg(F.count("*").alias("n")).filter("n >= needed")
+    Classes with a segment that few have are paired, and stay so if they share as many signatures of
+    one band as linked sets do.  Those with a segment that many have are all connected to the first.
+    """
+    few = shared.filter(F.col("n") <= FEW).groupBy("signature").agg(
+        F.array_sort(F.collect_list("node")).alias("nodes"))
+    # Near copies share many segments, most of them with the same classes, which are paired once.
+    groups = few.groupBy("nodes", band_number().alias("band")).agg(F.count("*").alias("n"))
+    pairs = (groups.select("nodes", "band", "n", F.posexplode("nodes").alias("at", "a"))
+             .select("a", F.explode(F.slice("nodes", F.col("at") + 2, FEW)).alias("b"), "band", "n"))
+    needed = F.get(F.array(*[F.lit(b.shared) for b in size_bands()]), F.col("band"))
+    enough = pairs.groupBy("a", "b", "band").agg(F.sum("n").alias("n")).filter(F.col("n") >= needed)
+    many = shared.filter((F.col("n") > FEW) & (F.col("node") != F.col("first")))
+    return enough.select("a", "b").union(many.select("node", "first")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -320,40 +302,96 @@ def components(links: DataFrame) -> DataFrame:
     return connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
-def link_classes(documents: DataFrame, members: DataFrame,
-                 common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Verified pairs ``(a, b)`` of linked, unequal classes, enough to connect all that are linked."""
-    shared = stored(indexed_segments(documents, common), "indexed-segments")
-    closest = enough(shared.filter("node <> hub"), "node", "hub").groupBy("node").agg(F.max_by("hub", F.struct("n", "hub")).alias("b"))
-    first = linked(closest.select(F.col("node").alias("a"), "b"), documents, members)
-
-    placed = (shared.join(components(first).withColumnRenamed("id", "node"), "node", "left")
-              .select("signature", "node", F.coalesce("component", "node").alias("component")))
-    open_ = placed.groupBy("signature").agg(F.min("component").alias("low"),
-                                            F.max("component").alias("high")).filter("low < high")
-    left = stored(placed.join(open_, "signature", "left_semi"), "open-segments")
-    other = left.select("signature", F.col("node").alias("b"), F.col("component").alias("component_b"))
-    across = left.withColumnRenamed("node", "a").join(other, "signature").filter(
-        "a < b and component <> component_b")
-    pairs = enough(across, "a", "b").select("a", "b").distinct()
-    rest = linked(pairs, documents, members)
-    # Two classes can each have the other as their hub, in segments of different bands.
-    return first.union(rest).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def alike(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """Whether each set of ``one`` is linked with each of ``other``; none of them is empty."""
+    known, at = np.unique(np.concatenate(one + other), return_inverse=True)
+    sizes = np.array([len(s) for s in one + other])
+    ends = np.cumsum(sizes)
+    first = ends[len(one) - 1]
+    own, others, starts = at[:first], at[first:], (ends - sizes)[len(one):] - first
+    marked, linked = np.zeros(len(known), np.int32), np.zeros((len(one), len(other)), bool)
+    for i, size in enumerate(sizes[:len(one)]):
+        these = own[ends[i] - size:ends[i]]
+        marked[these] = 1
+        both = np.add.reduceat(marked[others], starts)
+        marked[these] = 0
+        linked[i] = OF * both >= SHARED * (size + sizes[len(one):] - both)
+    return linked
+
+
+def connected(linked: np.ndarray, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest number that links reach from each of ``one`` and of ``other``."""
+    most = np.iinfo(np.int64).max
+    while True:
+        least = np.minimum(one, np.where(linked, other, most).min(axis=1))
+        least_other = np.minimum(other, np.where(linked, least[:, None], most).min(axis=0))
+        if (least == one).all() and (least_other == other).all():
+            return one, other
+        one, other = least, least_other
+
+
+def compare(rows: pd.DataFrame) -> pd.DataFrame:
+    """``(node, root, n)`` for the classes in ``rows`` that have links there: how many, and a class that
+    they connect it to.  Block ``low`` of a group is compared with block ``high``."""
+    found = []
+    rows = rows.assign(shingles=[shingle_set(t) for t in rows["text"]])
+    # A repeated id also brings texts of other classes.
+    rows = rows[[class_of(s) == node for s, node in zip(rows["shingles"], rows["node"])]]
+    for _, group in rows.drop_duplicates(["group", "node"]).groupby("group"):
+        one, other = group[group["block"] == group["low"]], group[group["block"] == group["high"]]
+        if one.empty or other.empty:
+            continue
+        linked = alike(list(one["shingles"]), list(other["shingles"]))
+        within = group["low"].iloc[0] == group["high"].iloc[0]
+        if within:
+            np.fill_diagonal(linked, False)
+        roots = connected(linked, one["node"].to_numpy(), other["node"].to_numpy())
+        found.append(pd.DataFrame({"node": one["node"], "root": roots[0], "n": linked.sum(axis=1)}))
+        if not within:
+            found.append(pd.DataFrame({"node": other["node"], "root": roots[1], "n": linked.sum(axis=0)}))
+    result = pd.concat(found) if found else pd.DataFrame({"node": [], "root": [], "n": []})
+    return result[result["n"] > 0].astype("int64")
+
+
+def class_links(documents: DataFrame, members: DataFrame,
+                common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``(node, root, n)`` of all classes linked with unequal ones.  The ``n`` of a class add up to the
+    number of its links, and its ``root`` are classes that links connect it to.
+
+    Classes that can be linked are in one group, and all classes of a group are compared.  A large group
+    is cut into blocks, and each two blocks are compared by themselves.
+    """
+    groups = components(candidates(indexed_segments(documents, common)))
+    chosen = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    placed = stored(groups.select(F.col("id").alias("node"), F.col("component").alias("group"))
+                    .join(chosen, "node"), "compared-classes")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("size") / BLOCK_SHINGLES))
+    sizes = placed.groupBy("group").agg(blocks.alias("blocks"))
+    # Small groups are dealt out together.
+    shares = 1 + (placed.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES
+    deal = F.when(F.col("blocks") > 1, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(shares)))
+    dealt = stored(placed.join(sizes, "group").select(
+        "doc_id", "node", "group", deal.alias("deal"), "blocks",
+        F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")), "dealt-classes")
+    texts = documents.select("doc_id", "text").join(small_side(dealt), "doc_id").withColumn(
+        "with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return stored(texts.select("node", "group", "deal", "block", F.least("block", "with").alias("low"),
+                               F.greatest("block", "with").alias("high"), "text")
+                  .groupBy("deal", "low", "high").applyInPandas(compare, "node long, root long, n long"), "links")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``class_id`` and ``n_links`` of each document.
 
     ``component_id`` is the smallest id that links reach, ``class_id`` that of the documents with an
-    equal set.  ``n_links`` counts the verified links of the class with other ones.
+    equal set.  ``n_links`` is the number of other classes that the class is linked with.
     """
     rows = stored(scanned(documents), "shingle-classes")
     members = rows.filter("shingle is null").select("doc_id", "n_shingles", "node")
     common = common_shingles(rows.filter("shingle is not null").select("shingle", "n"))
-    links = link_classes(documents, members.filter("doc_id is not null"), common)
-    ends = links.select(F.col("a").alias("node")).union(links.select("b"))
-    groups = components(links).withColumnRenamed("id", "node").join(
-        ends.groupBy("node").agg(F.count("*").alias("n_links")), "node")
+    links = class_links(documents, members.filter("doc_id is not null and node is not null"), common)
+    groups = components(links.select(F.col("node").alias("a"), F.col("root").alias("b"))).withColumnRenamed(
+        "id", "node").join(links.groupBy("node").agg(F.sum("n").alias("n_links")), "node")
 
     # Copies are counted together first, so a class of very many costs a row for each task.
     sizes = members.filter("node is not null").groupBy("node").agg(

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from adtrail.llm import near_duplicates as module
 from adtrail.llm.near_duplicates import (BANDS, common_shingles, indexed_segments, near_duplicates,
                                          scanned, size_bands)
 
@@ -48,6 +49,25 @@ def test_components_match_brute_force(spark):
     assert got == brute_force(docs)
 
 
+def test_every_link_is_counted(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_CLASSES", 15)
+    rng = random.Random(3)
+    texts = []
+    for group in range(3):  # the last group's classes fill several blocks
+        base = [f"g{group}w{i}" for i in range(60)]
+        for copy in range((4, 9, 50)[group]):
+            edited = list(base)
+            for _ in range(copy % 3):
+                edited[rng.randrange(60)] = f"new{rng.randrange(10**6)}"
+            texts.append(" ".join(edited))
+    sets = {frozenset(shingles(t)) for t in texts}
+    links = {s: sum(s != o and 100 * len(s & o) >= 80 * len(s | o) for o in sets) for s in sets}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.n_links for r in near_duplicates(docs).collect()}
+    assert got == {d: links[frozenset(shingles(t))] for d, t in enumerate(texts)}
+    assert max(got.values()) > 15
+
+
 def test_unrelated_texts_do_not_meet(spark):
     rng = random.Random(9)
     # Every text has its own words, but about half of each is one of a few common passages.
