@@ -1,8 +1,13 @@
 """Scoring text quality with a Kneser-Ney language model.
 
 An interpolated modified Kneser-Ney model of four-character sequences is trained on all trusted
-documents.  Spark counts the sequences; characters fall into ``SYMBOLS`` classes, so the finished
-table has a fixed size however much text is counted, and every task can look sequences up in it.
+documents.  Sequences are those of the characters as they are, so the model grows with the text it
+is trained on.  Its counts are a distributed table from start to end.
+
+To score documents, they are taken in chunks as they are read.  Each chunk's distinct sequences are
+joined with the counts and brought back to its texts.  So rows are made and moved for the distinct
+sequences of a chunk, not for every character.
+
 A document is rejected when its perplexity is above a quantile of that of trusted documents in
 its own language, taken from a quarter of them that the model was not trained on.  Few characters say little: a text's mean is drawn towards its language's mean as
 if it had ``PRIOR_CHARACTERS`` more characters of average text.
@@ -13,8 +18,8 @@ null included, uses the threshold of all of them; without any, every text is kep
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,104 +28,154 @@ from pyspark.sql import functions as F
 
 from adtrail.llm.common import small_side, stored, table
 
-SYMBOLS = 48
 ORDER = 4
+# A code point, or 0 before a text's start, takes so many bits: three fit in a 64-bit number.
+CHARACTER_BITS = 21
+# A chunk has 2**CHUNK_BITS documents at most; so many of them are worked on at a time.
+CHUNK_BITS, TOGETHER = 11, 500
 PRIOR_CHARACTERS = 200
 QUANTILE = 0.999
 
 
-@lru_cache(maxsize=1)
-def symbol_table() -> np.ndarray:
-    """The class of each code point up to U+FFFF: letters a to z have their own, upper case,
-    digits, spaces and line ends one each; other letters and signs share a few by remainder."""
-    table_ = np.full(1 << 16, SYMBOLS - 1, np.uint8)
-    for code in range(1 << 16):
-        c = chr(code)
-        if "a" <= c <= "z":
-            table_[code] = 5 + code - ord("a")
-        elif c == "\n":
-            table_[code] = 2
-        elif c.isspace():
-            table_[code] = 1
-        elif c.isdigit():
-            table_[code] = 3
-        elif c.isupper():
-            table_[code] = 4
-        elif c.isalpha():
-            table_[code] = 31 + code % 8
-        elif code < 0x3000:
-            table_[code] = 39 + code % 8
-    return table_
-
-
-def sequences(text: str) -> np.ndarray:
-    """The number of each character's sequence: itself after the three before it."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = np.zeros(len(codes) + ORDER - 1, np.int32)
-    symbols[ORDER - 1:] = symbol_table()[np.minimum(codes, 0xFFFF)]
-    found = symbols[:len(codes)]
-    for i in range(1, ORDER):
-        found = found * SYMBOLS + symbols[i:i + len(codes)]
-    return found
-
-
-def count_sequences(texts: DataFrame) -> np.ndarray:
-    """How often each sequence occurs in column ``text`` of ``texts``."""
+def sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each character of ``texts``, the three before it as one number, and itself."""
+    gap = ORDER - 1
+    joined = "".join("\0" * gap + t for t in texts).encode("utf-32-le", "surrogatepass")
+    codes = np.frombuffer(joined, np.uint32).astype(np.int64) + 1
+    lengths = np.array([len(t) + gap for t in texts], np.int64)
+    codes[((np.cumsum(lengths) - lengths)[:, None] + np.arange(gap)).ravel()] = 0
+    before = np.zeros(max(len(codes) - gap, 0), np.int64)
+    for i in range(gap):
+        before = before << CHARACTER_BITS | codes[i:i + len(before)]
+    inside = codes[gap:] > 0
+    return before[inside], codes[gap:][inside]
+
+
+def distinct_sequences(texts: list[str]) -> tuple[np.ndarray, pd.DataFrame]:
+    """The distinct sequences of ``texts`` (``before``, ``last``), and which of them each character has."""
+    before, last = sequences(texts)
+    at, contexts = pd.factorize(before)
+    at, pairs = pd.factorize(at << CHARACTER_BITS | last)
+    return at, pd.DataFrame({"before": contexts[pairs >> CHARACTER_BITS],
+                             "last": pairs & (1 << CHARACTER_BITS) - 1})
+
+
+def in_chunks(documents: DataFrame) -> DataFrame:
+    """``documents`` with the number of their ``chunk``: rows that are read one after the other."""
+    return documents.withColumn("chunk", F.shiftright(F.monotonically_increasing_id(), CHUNK_BITS))
+
+
+def chunk_sequences(chunks: DataFrame) -> DataFrame:
+    """``(chunk, before, last, n)``: how often each sequence occurs in column ``text`` of a chunk.  A
+    chunk that is read in parts has rows for each."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                parts = [sequences(t) for t in batch["text"].iloc[at:at + 1000] if t]
-                if parts:
-                    total += np.bincount(np.concatenate(parts), minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"sequence": found, "n": total[found]})
-
-    rows = (texts.select("text").mapInPandas(count, "sequence long, n long")
-            .groupBy("sequence").agg(F.sum("n").alias("n")).toPandas())  # SYMBOLS**ORDER at most
-    counts = np.zeros(SYMBOLS**ORDER)
-    counts[rows["sequence"].to_numpy(np.int64)] = rows["n"]
-    return counts
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Bits of surprise of each sequence's last symbol after the others."""
-    levels = [counts]
-    for _ in range(ORDER - 1):  # below the top, a sequence counts once for each symbol before it
-        levels.append((levels[-1].reshape(SYMBOLS, -1) > 0).sum(axis=0).astype(np.float64))
-    lower = np.full(SYMBOLS, 1 / SYMBOLS)
-    for level in reversed(levels):
-        n = [np.count_nonzero(level == i) for i in (1, 2, 3, 4)]
-        discounts = np.array([0.5, 0.75, 0.9])
-        if all(n):
-            y = n[0] / (n[0] + 2 * n[1])
-            discounts = np.clip([i + 1 - (i + 2) * y * n[i + 1] / n[i] for i in range(3)],
-                                0.1, [0.95, 1.9, 2.9])
-        taken = np.where(level > 0, discounts[np.clip(level, 1, 3).astype(np.int8) - 1], 0)
-        level, taken = level.reshape(-1, SYMBOLS), taken.reshape(-1, SYMBOLS)
-        total = level.sum(axis=1, keepdims=True)
-        # The lower order's probabilities repeat for each symbol that can stand in front.
-        below = np.tile(lower.reshape(-1, SYMBOLS), (max(1, len(level) * SYMBOLS // lower.size), 1))
-        seen = (level - taken + taken.sum(axis=1, keepdims=True) * below) / np.maximum(total, 1)
-        lower = np.where(total > 0, seen, below).ravel()
-    return -np.log2(lower).astype(np.float32)
-
-
-def surprise(documents: DataFrame, bits: np.ndarray) -> DataFrame:
-    """``doc_id``, ``lang`` and ``content`` (a hash of language and text) with ``characters`` and
-    total ``bits`` of each text."""
-    shared = documents.sparkSession.sparkContext.broadcast(bits)  # 4 * SYMBOLS**ORDER bytes
+            for chunk, texts in batch.dropna().groupby("chunk")["text"]:
+                parts = []
+                for i in range(0, len(texts), TOGETHER):
+                    at, found = distinct_sequences(list(texts.iloc[i:i + TOGETHER]))
+                    parts.append(found.assign(n=np.bincount(at, minlength=len(found))))
+                yield (pd.concat(parts).groupby(["before", "last"], as_index=False)["n"].sum()
+                       .assign(chunk=chunk))
+
+    return chunks.select("chunk", "text").mapInPandas(count, "before long, last long, n long, chunk long")
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            yield batch.drop(columns="text").assign(
-                characters=[len(t) for t in texts],
-                bits=[float(shared.value[sequences(t)].sum(dtype=np.float64)) for t in texts])
 
-    content = F.xxhash64("lang", "text").alias("content")
-    return documents.select("doc_id", "lang", content, "text").mapInPandas(
+def count_sequences(texts: DataFrame) -> DataFrame:
+    """``(size, before, last, n)`` for sequences of ``ORDER`` characters and fewer.
+
+    The longest count as often as they occur in column ``text`` of ``texts``, a shorter one once for
+    each character that was seen before it.
+    """
+    level = chunk_sequences(in_chunks(texts)).groupBy("before", "last").agg(F.sum("n").alias("n"))
+    level = stored(level, "sequences")
+    levels = level.withColumn("size", F.lit(ORDER))
+    for size in range(ORDER - 1, 0, -1):
+        level = level.groupBy(ending("before", size), "last").agg(F.count("*").alias("n"))
+        levels = levels.unionByName(level.withColumn("size", F.lit(size)))
+    return stored(levels, "sequence-counts")
+
+
+def ending(before: str, size: int) -> Column:
+    """What a sequence of ``size`` characters keeps of ``before``."""
+    return F.col(before).bitwiseAND((1 << CHARACTER_BITS * (size - 1)) - 1).alias("before")
+
+
+def discounts(n: list[int]) -> list[float]:
+    """What is taken from sequences seen once, twice and more often, if ``n`` were seen 1 to 4 times."""
+    if not all(n):
+        return [0.5, 0.75, 0.9]
+    y = n[0] / (n[0] + 2 * n[1])
+    return [min(max(i + 1 - (i + 2) * y * n[i + 1] / n[i], 0.1), most)
+            for i, most in enumerate([0.95, 1.9, 2.9])]
+
+
+def kneser_ney(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(before, last, bits)``: the surprise of ``last`` after ``before`` for each distinct row of
+    ``wanted``, by the ``counts`` of ``count_sequences``.  All unseen characters count as one."""
+    seen = {r["size"]: r for r in counts.groupBy("size").agg(
+        F.count("*").alias("kinds"), F.sum("n").alias("total"),
+        *[F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]).collect()}
+    if not seen:
+        return wanted.select("before", "last", F.lit(0.0).alias("bits"))
+    taken = {size: discounts([r[f"n{i}"] for i in (1, 2, 3, 4)]) for size, r in seen.items()}
+    table_ = F.array(*[F.array(*map(F.lit, taken[size])) for size in range(1, ORDER + 1)])
+    counts = counts.withColumn("taken", table_[F.col("size") - 1][F.least("n", F.lit(3)).cast("int") - 1])
+    contexts = counts.filter("size > 1").groupBy("size", F.col("before").alias("context")).agg(
+        F.sum("n").alias("total"), F.sum("taken").alias("spared"))
+    # Single characters have one context, in which all rows would meet, so it is not joined.
+    one, (once, twice, more) = seen[1], taken[1]
+    spared = once * one["n1"] + twice * one["n2"] + more * (one["kinds"] - one["n1"] - one["n2"])
+
+    parts = F.explode(F.array(*[F.struct(F.lit(size).alias("size"), ending("before", size).alias("part"))
+                                for size in range(1, ORDER + 1)]))
+    single = F.col("size") == 1
+    total = F.when(single, F.lit(one["total"])).otherwise(F.col("total"))
+    own = F.coalesce((F.col("n") - F.col("taken")) / total, F.lit(0.0))
+    below = F.coalesce(F.when(single, F.lit(spared)).otherwise(F.col("spared")) / total, F.lit(1.0))
+    steps = F.sort_array(F.collect_list(F.struct("size", own.alias("own"), below.alias("below"))))
+    chance = F.aggregate(steps, F.lit(1 / (one["kinds"] + 1)), lambda p, s: s["own"] + s["below"] * p)
+    return (wanted.select("before", "last").distinct().select("before", "last", parts.alias("at"))
+            .select("before", "last", "at.*")
+            .join(counts.withColumnRenamed("before", "part"), ["size", "part", "last"], "left")
+            .withColumn("context", F.when(single, F.col("before")).otherwise(F.col("part")))
+            .join(contexts, ["size", "context"], "left")
+            .groupBy("before", "last").agg((-F.log2(chance)).alias("bits")))
+
+
+def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """The rows of a chunk with ``characters`` and total ``bits`` in place of their ``packed`` text;
+    ``known`` has the ``bits`` of all their sequences."""
+    known = known[["before", "last", "bits"]].drop_duplicates(["before", "last"])
+    characters, bits = [], []
+    for i in range(0, len(texts), TOGETHER):
+        some = [zlib.decompress(p).decode() for p in texts["packed"].iloc[i:i + TOGETHER]]
+        at, found = distinct_sequences(some)
+        each = found.merge(known, "left", ["before", "last"])["bits"].to_numpy(np.float64)
+        if np.isnan(each).any():
+            raise ValueError("the documents were not read in the same order twice")
+        lengths = [len(t) for t in some]
+        characters += lengths
+        bits.append(np.bincount(np.repeat(np.arange(len(some)), lengths), each[at], len(some)))
+    return texts[["doc_id", "lang", "content"]].assign(
+        characters=characters, bits=np.concatenate(bits) if bits else [])
+
+
+def packed(texts: pd.Series) -> pd.Series:
+    """Each text, null as empty, in fewer bytes."""
+    return texts.map(lambda t: zlib.compress((t or "").encode(), 1))
+
+
+def surprise(documents: DataFrame, counts: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang`` and ``content`` (a hash of language and text) with ``characters`` and
+    total ``bits`` of each text.  ``documents`` are read twice, and in the same order, as stored ones are."""
+    chunks = in_chunks(documents.select("doc_id", "lang", "text"))
+    found = stored(chunk_sequences(chunks).drop("n"), "chunk-sequences")
+    known = found.join(stored(kneser_ney(counts, found), "sequence-bits"), ["before", "last"])
+    texts = chunks.select("chunk", "doc_id", "lang", F.xxhash64("lang", "text").alias("content"),
+                          F.pandas_udf(packed, "binary")("text").alias("packed"))
+    return texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(
         score, "doc_id long, lang string, content long, characters long, bits double")
 
 
@@ -142,9 +197,9 @@ def assess(documents: DataFrame, trusted: DataFrame, quantile: float = QUANTILE)
     trusted = stored(trusted.select("doc_id").distinct(), "trusted")
     # The model knows what it was trained on too well to set thresholds there.
     held_back = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    model = kneser_ney(count_sequences(documents.select("doc_id", "text").join(
-        small_side(trusted.filter(~held_back)), "doc_id", "left_semi")))
-    scored = stored(surprise(documents, model), "surprise")
+    counts = count_sequences(documents.select("doc_id", "text").join(
+        small_side(trusted.filter(~held_back)), "doc_id", "left_semi"))
+    scored = stored(surprise(documents, counts), "surprise")
     sample = scored.filter("characters > 0").join(trusted.filter(held_back), "doc_id", "left_semi")
 
     sums = [F.sum("bits").alias("bits"), F.sum("characters").alias("characters")]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -36,12 +38,56 @@ def test_quality_keeps_good_and_rejects_bad(spark):
     assert rates[1] > 0.97 and rates[0] < 0.2
 
 
-def test_model_probabilities_add_up():
-    counts = quality.np.zeros(quality.SYMBOLS**quality.ORDER)
-    for number in quality.sequences("the cat sat on the mat, the rat sat too"):
-        counts[number] += 1
-    chances = 2.0 ** -quality.kneser_ney(counts).reshape(-1, quality.SYMBOLS)
-    assert abs(chances.sum(axis=1) - 1).max() < 1e-3
+def test_model_probabilities_add_up(spark):
+    text = "the cat sat on the mat, the rat sat too"
+    counts = quality.count_sequences(spark.createDataFrame([(text,)], "text string"))
+    before, _ = quality.sequences([text, "unlike"])
+    last = [ord(c) + 1 for c in sorted(set(text)) + ["?"]]  # one stands for all unseen characters
+    wanted = spark.createDataFrame([(int(b), c) for b in set(before) for c in last], "before long, last long")
+    chances = (quality.kneser_ney(counts, wanted).groupBy("before")
+               .agg(F.sum(F.pow(F.lit(2.0), -F.col("bits"))).alias("sum"), F.count("*").alias("n")).collect())
+    assert len(chances) == len(set(before)) and {r.n for r in chances} == {len(last)}
+    assert max(abs(r["sum"] - 1) for r in chances) < 1e-9
+
+
+def bits_by_hand(trained: list[str], text: str) -> float:
+    """The surprise of ``text`` after ``trained``, by the textbook's formula."""
+    def grams(t: str) -> list[str]:
+        return [("^^^" + t)[i:i + 4] for i in range(len(t))]
+
+    levels = {4: Counter(g for t in trained for g in grams(t))}
+    for size in (3, 2, 1):
+        levels[size] = Counter(g[1:] for g in levels[size + 1])
+
+    def chance(gram: str) -> float:
+        if not gram:
+            return 1 / (len(levels[1]) + 1)
+        level = levels[len(gram)]
+        n1, n2, n3, n4 = (sum(n == i for n in level.values()) for i in (1, 2, 3, 4))
+        less = [0.5, 0.75, 0.9]
+        if n1 and n2 and n3 and n4:
+            y = n1 / (n1 + 2 * n2)
+            less = [min(max(1 - 2 * y * n2 / n1, 0.1), 0.95), min(max(2 - 3 * y * n3 / n2, 0.1), 1.9),
+                    min(max(3 - 4 * y * n4 / n3, 0.1), 2.9)]
+        after = [n for g, n in level.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        n = level[gram]
+        own = n - less[min(n, 3) - 1] if n else 0
+        return (own + sum(less[min(n, 3) - 1] for n in after) * chance(gram[1:])) / sum(after)
+
+    return -sum(math.log2(chance(g)) for g in grams(text))
+
+
+def test_surprise_is_that_of_the_characters_themselves(spark):
+    trained = ["été, élève, été", "the cat sat on the mat; THE RAT SAT TOO", "aaaa aaab 1234 1235", "x"]
+    texts = [*trained, "ètè, èlèvè", "The hat", "\0\0a", "日本 😀", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("x"))
+    got = {r.doc_id: r for r in quality.surprise(docs, quality.count_sequences(docs.filter("doc_id < 4"))).collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        assert got[i].characters == len(text or "")
+        assert abs(got[i].bits - bits_by_hand(trained, text or "")) < 1e-6
 
 
 def test_quality_of_odd_rows(spark):
