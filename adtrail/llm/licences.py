@@ -2,7 +2,7 @@
 
 A logistic regression over hashed words and word pairs, trained on well-known notices and on
 ordinary paragraphs, names the licence family of a paragraph.  Its probability must be above a
-threshold calibrated on ordinary paragraphs that it was not fitted on, or the paragraph is
+threshold calibrated on all ordinary paragraphs that it was not fitted on, or the paragraph is
 unknown.  A prediction counts only if the paragraph also holds most of a notice of that family.
 
 Each line with a licence word is reported, as no notice is without one.  Notices are often wrapped
@@ -64,7 +64,7 @@ ORDINARY = ("She lost her driving license last year.", "The license plate was ha
             "He was granted a license to sell wine.", "The museum redistributes its income.",
             "Seats are reserved for members, and rights differ.", "The road is in the public domain.")
 FEATURES = 1 << 12
-# Ordinary paragraphs to train on, at most; as many again calibrate the threshold.
+# Ordinary paragraphs to train on, about; all others calibrate the threshold.
 ORDINARY_PARAGRAPHS = 1000
 FALSE_ALARMS = 0.01
 LIKENESS = 0.8
@@ -83,18 +83,24 @@ def terms(text: Column) -> Column:
                                lambda a, b: F.concat_ws(" ", a, b)))))
 
 
-def paragraphs(documents: DataFrame) -> DataFrame:
-    """``(doc_id, paragraph, text)``: the lines of each document, numbered from 0."""
-    return documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
+def pieces(line: Column) -> Column:
+    """``line`` as an array of itself, or of its pieces if it is long."""
+    cut = F.regexp_extract_all(line, F.lit(rf"\S.{{0,{PIECE - 1}}}(?!\S)|\S{{1,{PIECE}}}"), F.lit(0))
+    return F.when(F.length(line) > LONG_LINE, cut).otherwise(F.array(line))
+
+
+def ordinary_paragraphs(documents: DataFrame) -> DataFrame:
+    """``text`` of all lines, or pieces of long lines, that have words but no licence words."""
+    lines = documents.select(F.explode(F.split("text", "\n")).alias("line"))
+    return (lines.select(F.explode(pieces(F.col("line"))).alias("text"))
+            .filter((F.length("text") > 0) & ~F.col("text").rlike(LICENCE_WORDS)))
 
 
 def passages(documents: DataFrame) -> DataFrame:
     """``(doc_id, paragraph, text, before, after)``: the lines, or pieces of long lines, that can
     belong to a notice, each with its neighbours up to a blank line."""
-    def pieces(line: Column, number: Column) -> Column:
-        cut = F.regexp_extract_all(line, F.lit(rf"\S.{{0,{PIECE - 1}}}(?!\S)|\S{{1,{PIECE}}}"), F.lit(0))
-        parts = F.when(F.length(line) > LONG_LINE, cut).otherwise(F.array(line))
-        return F.transform(parts, lambda part: F.struct(
+    def numbered(line: Column, number: Column) -> Column:
+        return F.transform(pieces(line), lambda part: F.struct(
             number.alias("paragraph"), part.alias("text"),
             F.regexp_replace(part, COMMENT_MARKS, "").alias("plain")))
 
@@ -104,7 +110,7 @@ def passages(documents: DataFrame) -> DataFrame:
 
     # A notice's licence words can be parted by a line's end and a comment mark.
     possible = documents.filter(F.col("text").rlike(LICENCE_WORDS.replace(r"\s+", r"[\s\p{Punct}]+")))
-    parts = possible.select("doc_id", F.flatten(F.transform(F.split("text", "\n"), pieces)).alias("parts"))
+    parts = possible.select("doc_id", F.flatten(F.transform(F.split("text", "\n"), numbered)).alias("parts"))
     parts = parts.withColumn("plain", F.col("parts.plain"))
     at, plain, most = F.col("at"), F.col("plain"), TOGETHER - 1
     first = F.greatest(at - most, F.lit(0))
@@ -161,17 +167,19 @@ class LicenceModel:
             [(family, self.families.index(family), text) for family, text in NOTICES],
             "family string, label int, notice string")
         counter = spark.createDataFrame([(0, text) for text in ORDINARY], "label int, text string")
-        ordinary = ordinary.select(F.lit(0).alias("label"), "text").limit(2 * ORDINARY_PARAGRAPHS)
-        fold = F.pmod(F.xxhash64("text"), F.lit(2))
+        ordinary = ordinary.select(F.lit(0).alias("label"), "text")
+        # Chosen by their text, so none that it is fitted on is also among the others.
+        share = min(0.5, ORDINARY_PARAGRAPHS / max(ordinary.count(), 1))
+        fitted = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < int(share * (1 << 40))
         examples = (self.notices.select("label", F.col("notice").alias("text")).union(counter)
                     .withColumn("weight", F.lit(20.0))
-                    .union(ordinary.filter(fold == 0).withColumn("weight", F.lit(1.0)))
+                    .union(ordinary.filter(fitted).distinct().withColumn("weight", F.lit(1.0)))
                     .withColumn("terms", terms(F.col("text"))))
         self.model = Pipeline(stages=[
             HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
             LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50, family="multinomial"),
         ]).fit(examples.coalesce(1).cache())
-        rest = self.score(ordinary.filter(fold == 1)).agg(
+        rest = self.score(ordinary.filter(~fitted)).agg(
             F.percentile_approx("best", 1 - FALSE_ALARMS)).first()[0]
         self.threshold = max(rest or 0.0, 0.5)
 
@@ -188,9 +196,7 @@ class LicenceModel:
 def find_licences(documents: DataFrame, model: LicenceModel | None = None) -> DataFrame:
     """``doc_id``, ``paragraph``, ``text``, ``family``, ``probability`` and ``likeness`` of each
     line with licence words; the family is ``unknown`` where no notice was confirmed."""
-    lines = paragraphs(documents)
-    model = model or LicenceModel(lines.filter(~F.col("text").rlike(LICENCE_WORDS)
-                                               & (F.length("text") > 0)).select("text"))
+    model = model or LicenceModel(ordinary_paragraphs(documents))
     read = with_best_reading(passages(documents), model.notices)
     scored = model.score(read.select("doc_id", "paragraph", F.col("text").alias("line"),
                                      F.col("reading").alias("text")))

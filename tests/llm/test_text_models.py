@@ -130,3 +130,14 @@ def test_wrapped_licences(spark):
 def test_every_notice_has_a_licence_word(spark):
     notices = spark.createDataFrame(licences.NOTICES, "family string, notice string")
     assert notices.filter(~F.col("notice").rlike(licences.LICENCE_WORDS)).count() == 0
+
+
+def test_licence_threshold_comes_from_all_paragraphs(spark, monkeypatch):
+    monkeypatch.setattr(licences, "ORDINARY_PARAGRAPHS", 5)
+    lines = [f"Ordinary sentence number {i} about the weather." for i in range(200)]
+    lines += [f"Released under the MIT bridge, part {i}." for i in range(20)]
+    ordinary = licences.ordinary_paragraphs(spark.createDataFrame([("\n".join(lines),)], "text string"))
+    model = licences.LicenceModel(ordinary)
+    best = [r.best for r in model.score(ordinary).collect()]
+    assert len(best) == 220 and model.threshold > 0.5
+    assert sum(b > model.threshold for b in best) <= 0.02 * len(best)
