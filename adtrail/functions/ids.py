@@ -34,17 +34,27 @@ def primary_id() -> Column:
     return F.coalesce(F.concat(F.lit("IM:"), first), F.lit(UNKNOWN))
 
 
+def _each_typed_id(ignore: list[str] | None) -> list[Column]:
+    """The typed id of each kind, NULL where the row has none or it is in ``ignore``."""
+    ids = [F.when(_present(n), F.concat(F.lit(prefix), F.upper(F.col(n)))) for prefix, n in TYPED_ID_ORDER]
+    return [F.when(~i.isin(ignore), i) for i in ids] if ignore else ids
+
+
 def typed_ids(ignore: list[str] | None = None) -> Column:
     """Every non-empty device id, upper-cased with its kind prefix, in IM, DF, MC, AD, OU order.
 
     ``ignore`` lists typed ids to leave out, such as placeholder values that many unrelated
     devices report (``MC:02:00:00:00:00:00``); by default every id counts.  It is a short
     list given by the user, compared in the row's own expression."""
-    ids = F.array_compact(F.array(*[
-        F.when(_present(n), F.concat(F.lit(prefix), F.upper(F.col(n))))
-        for prefix, n in TYPED_ID_ORDER
-    ]))
-    if not ignore:
-        return ids
-    skipped = F.array(*[F.lit(i) for i in ignore])
-    return F.filter(ids, lambda i: ~F.array_contains(skipped, i))
+    return F.array_compact(F.array(*_each_typed_id(ignore)))
+
+
+def typed_id_places(ignore: list[str] | None = None) -> Column:
+    """``typed_ids`` with NULL for each kind of id that the row lacks.  Spark generates code for
+    exploding it, where it would interpret ``typed_ids``."""
+    return F.array(*_each_typed_id(ignore))
+
+
+def first_typed_id(ignore: list[str] | None = None) -> Column:
+    """The first of ``typed_ids``, or NULL."""
+    return F.coalesce(*_each_typed_id(ignore))

@@ -30,7 +30,8 @@ def extract_business_areas(responses: DataFrame, reply_key: str = "regeocode") -
 
 
 def _stored_areas(cells: DataFrame) -> DataFrame:
-    return cells.select("geohash", F.col("areas").alias("_areas_text"))
+    # Split here, once for each cell and not for each row of the log.
+    return cells.select("geohash", split_areas(F.col("areas")).alias("_areas"))
 
 
 def with_business_areas(log: DataFrame, cells: DataFrame, precision: int = 6) -> DataFrame:
@@ -38,7 +39,7 @@ def with_business_areas(log: DataFrame, cells: DataFrame, precision: int = 6) ->
     '' and NULL for a cell without a stored row).  The cell table is broadcast when proven
     small, else shuffle-joined with skewed cells split by adaptive execution."""
     joined = lookup_join(with_geo_cell(log, precision), _stored_areas(cells), "geohash", "left")
-    return joined.withColumn("areas", split_areas(F.col("_areas_text"))).drop("_areas_text")
+    return joined.withColumn("areas", F.col("_areas")).drop("_areas")
 
 
 def unresolved_cells(log: DataFrame, cells: DataFrame, precision: int = 6) -> DataFrame:

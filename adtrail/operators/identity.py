@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from adtrail.functions.ids import typed_ids
+from adtrail.functions.ids import first_typed_id, typed_id_places, typed_ids
 from adtrail.operators.joins import spread_join
 from adtrail.session import checkpoint_root
 
@@ -30,21 +30,20 @@ def with_all_ids(log: DataFrame) -> DataFrame:
 
 def id_rows(log: DataFrame, keep: list[str] | None = None,
             ignore: list[str] | None = None) -> DataFrame:
-    """Rows that carry at least one device id, with ``ids`` and ``first_id``."""
-    return (log.select(*(keep or []), typed_ids(ignore).alias("ids"))
-            .filter(F.size("ids") > 0)
-            .withColumn("first_id", F.col("ids")[0]))
+    """Rows that carry at least one device id, with ``first_id``."""
+    return (log.select(*(keep or []), first_typed_id(ignore).alias("first_id"))
+            .filter(F.col("first_id").isNotNull()))
 
 
 def identity_vertices(log: DataFrame, ignore: list[str] | None = None) -> DataFrame:
     """Every distinct typed device id."""
-    return log.select(F.explode(typed_ids(ignore)).alias("id")).distinct()
+    return log.select(F.explode(typed_id_places(ignore)).alias("id")).filter("id is not null").distinct()
 
 
 def log_links(log: DataFrame, ignore: list[str] | None = None) -> DataFrame:
     """Links ``(src, dst)`` from each row's first id to all of its ids, repeats included."""
-    ids = typed_ids(ignore)
-    return log.select(F.get(ids, 0).alias("src"), F.explode(ids).alias("dst"))
+    return log.select(first_typed_id(ignore).alias("src"), F.explode(typed_id_places(ignore)).alias("dst")).filter(
+        "dst is not null")
 
 
 def identity_edges(log: DataFrame, ignore: list[str] | None = None) -> DataFrame:
@@ -142,7 +141,7 @@ def attach_component(log: DataFrame, components: DataFrame,
     through its first id only.  Returns the ``keep`` columns, ``first_id`` and ``user_id``."""
     keep = keep if keep is not None else ["sessionid", "requestmode"]
     comp = components.select(F.col("id").alias("first_id"), F.col("component").alias("user_id"))
-    rows = id_rows(log, keep, ignore).drop("ids")
+    rows = id_rows(log, keep, ignore)
     counts = id_rows(log, [], ignore).groupBy("first_id").agg(F.count("*").alias("n"))
     return spread_join(rows, comp, "first_id", counts, log.count()).select(*keep, "first_id", "user_id")
 

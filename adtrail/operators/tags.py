@@ -1,11 +1,12 @@
 """Event tagging: one log row to many ``(tag, weight)`` pairs.
 
-Each tagger is a Column expression giving ``array<struct<tag, weight, word>>`` for a row; ``word``
-carries the raw keyword for keyword tags (NULL otherwise) so stop words can be removed after the
-tags are exploded.  All taggers run in one projection over one scan: their arrays are
-concatenated and exploded once, and the stop-word filter is a single anti-join against the
-stop-word table (broadcast when Spark knows it is small) - no stop-word list passes through
-the driver.
+Most taggers give a fixed list of tags, each a Column that is NULL where the row does not have it; those
+for business areas and keywords give an ``array<string>``.  Keywords are the raw words and come last, so a
+word is known by its place, gets its prefix after the tags are exploded, and can be checked there.  No tagger uses a
+lambda: Spark would interpret the whole explosion instead of generating code for it.  All taggers run
+in one projection over one scan: their arrays are concatenated and exploded once, and the stop-word
+filter is a single anti-join against the stop-word table (broadcast when Spark knows it is small) -
+no stop-word list passes through the driver.
 
 Users can add taggers of their own: any Column of ``array<struct<tag string, weight int>>``.
 """
@@ -21,8 +22,6 @@ from adtrail.operators.geo import with_business_areas
 from adtrail.operators.lookups import with_dict_name
 from adtrail.operators.reports import OTHER
 
-TAG_TYPE = "array<struct<tag:string,weight:int,word:string>>"
-
 # Operating system tags by `client` code; any other code gets the last one.
 OS_TAGS = {1: "1 Android D00010001", 2: "2 IOS D00010002", 3: "3 WinPhone D00010003"}
 OS_OTHER_TAG = "4 其他 D00010004"
@@ -42,52 +41,32 @@ SLOT_TYPE, SLOT_NAME, APP, CHANNEL, KEYWORD, REGION = "LC", "LN", "APP", "CN", "
 KEYWORD_MIN_LEN, KEYWORD_MAX_LEN = 3, 8
 
 
-def _no_tags() -> Column:
-    return F.array().cast(TAG_TYPE)
-
-
-def _tag(tag: Column, weight: int | Column = 1, word: Column | None = None) -> Column:
-    return F.struct(
-        tag.alias("tag"),
-        (weight if isinstance(weight, Column) else F.lit(weight)).cast("int").alias("weight"),
-        (word if word is not None else F.lit(None)).cast("string").alias("word"),
-    )
-
-
-def _one(tag: Column) -> Column:
-    return F.array(_tag(tag))
-
-
-def _maybe(cond: Column, tag: Column) -> Column:
-    return F.when(cond, _one(tag)).otherwise(_no_tags())
-
-
 def _text(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def ad_slot_tags() -> Column:
+def ad_slot_tags() -> list[Column]:
     """``LC`` + slot type (two digits below 10, none for 0 or less) and ``LN`` + slot name."""
     slot = F.col("adspacetype")
     lc = F.when(slot.between(1, 9), F.concat(F.lit(SLOT_TYPE + "0"), slot.cast("string"))) \
           .when(slot > 9, F.concat(F.lit(SLOT_TYPE), slot.cast("string")))
     ln = F.when(_text("adspacetypename") != "",
                 F.concat(F.lit(SLOT_NAME), F.col("adspacetypename")))
-    return F.concat(_maybe(lc.isNotNull(), lc), _maybe(ln.isNotNull(), ln))
+    return [lc, ln]
 
 
-def app_tags() -> Column:
+def app_tags() -> list[Column]:
     """``APP`` + the app name, filled from the dictionary (``_dict_appname``) when empty; no tag
     when both name and id are empty."""
     name = F.when(_text("appname") != "", F.col("appname")) \
             .when(_text("appid") != "", F.coalesce(F.col("_dict_appname"), F.lit(OTHER)))
-    return _maybe(name.isNotNull(), F.concat(F.lit(APP), name))
+    return [F.concat(F.lit(APP), name)]
 
 
-def channel_tags() -> Column:
+def channel_tags() -> list[Column]:
     """``CN`` + the channel id, for every row."""
     channel = F.coalesce(F.col("adplatformproviderid"), F.lit(0)).cast("string")
-    return _one(F.concat(F.lit(CHANNEL), channel))
+    return [F.concat(F.lit(CHANNEL), channel)]
 
 
 def _lookup(value: Column, table: dict, other: str) -> Column:
@@ -98,16 +77,16 @@ def _lookup(value: Column, table: dict, other: str) -> Column:
     return expr.otherwise(F.lit(other))
 
 
-def os_tags() -> Column:
-    return _one(_lookup(F.col("client"), OS_TAGS, OS_OTHER_TAG))
+def os_tags() -> list[Column]:
+    return [_lookup(F.col("client"), OS_TAGS, OS_OTHER_TAG)]
 
 
-def network_tags() -> Column:
-    return _one(_lookup(F.upper(_text("networkmannername")), NETWORK_TAGS, NETWORK_OTHER_TAG))
+def network_tags() -> list[Column]:
+    return [_lookup(F.upper(_text("networkmannername")), NETWORK_TAGS, NETWORK_OTHER_TAG)]
 
 
-def carrier_tags() -> Column:
-    return _one(_lookup(_text("ispname"), CARRIER_TAGS, CARRIER_OTHER_TAG))
+def carrier_tags() -> list[Column]:
+    return [_lookup(_text("ispname"), CARRIER_TAGS, CARRIER_OTHER_TAG)]
 
 
 def utf16_length(s: Column) -> Column:
@@ -115,12 +94,10 @@ def utf16_length(s: Column) -> Column:
     return (F.octet_length(F.encode(s, "UTF-16BE")) / 2).cast("int")
 
 
-def keyword_tags() -> Column:
-    """``K`` + each ``|``-separated keyword, repeats kept.  The raw word rides along: words of
-    the wrong length and stop words are removed after exploding (see ``keep_keyword``), where
-    the check runs in generated code rather than inside a lambda."""
-    pieces = F.split(_text("keywords"), r"\|", -1)
-    return F.transform(pieces, lambda p: _tag(F.concat(F.lit(KEYWORD), p), 1, p))
+def keywords() -> Column:
+    """Each ``|``-separated keyword, repeats kept, still without its prefix.  Words of the wrong
+    length and stop words are removed after exploding (see ``keep_keyword``)."""
+    return F.split(_text("keywords"), r"\|", -1)
 
 
 def keep_keyword(word: Column) -> Column:
@@ -128,29 +105,26 @@ def keep_keyword(word: Column) -> Column:
     return word.isNull() | utf16_length(word).between(KEYWORD_MIN_LEN, KEYWORD_MAX_LEN)
 
 
-def region_tags() -> Column:
+def region_tags() -> list[Column]:
     """``ZP`` + province and ``ZP`` + city, each when non-empty."""
-    return F.concat(
-        _maybe(_text("provincename") != "", F.concat(F.lit(REGION), F.col("provincename"))),
-        _maybe(_text("cityname") != "", F.concat(F.lit(REGION), F.col("cityname"))),
-    )
+    return [F.when(_text(name) != "", F.concat(F.lit(REGION), F.col(name)))
+            for name in ("provincename", "cityname")]
 
 
 def business_area_tags() -> Column:
     """One tag per business area of the row's cell (the ``areas`` list), without a prefix."""
-    return F.transform(F.coalesce(F.col("areas"), F.array().cast("array<string>")),
-                       lambda a: _tag(a))
+    return F.coalesce(F.col("areas"), F.array().cast("array<string>"))
 
 
-# The nine taggers in the order their tags are concatenated, with the side inputs they need.
-TAGGERS: dict[str, tuple[Callable[[], Column], str | None]] = {
+# The nine taggers with the side inputs they need.
+TAGGERS: dict[str, tuple[Callable[[], Column | list[Column]], str | None]] = {
     "ad_slot": (ad_slot_tags, None),
     "app": (app_tags, "apps"),
     "channel": (channel_tags, None),
     "os": (os_tags, None),
     "network": (network_tags, None),
     "carrier": (carrier_tags, None),
-    "keywords": (keyword_tags, "stop_words"),
+    "keywords": (keywords, "stop_words"),
     "region": (region_tags, None),
     "business_area": (business_area_tags, "cells"),
 }
@@ -183,11 +157,18 @@ def tag_events(log: DataFrame, apps: DataFrame | None = None, stop_words: DataFr
         rows = with_dict_name(rows, apps)
     if "cells" in needs:
         rows = with_business_areas(rows, cells)
-    tags = F.concat(*[TAGGERS[n][0]() for n in names]) if len(names) > 1 else TAGGERS[names[0]][0]()
-    exploded = rows.select(*keep, F.inline(tags))
-    if "stop_words" in needs:
-        exploded = remove_stop_words(exploded.filter(keep_keyword(F.col("word"))), stop_words)
-    return exploded.select(*keep, "tag", "weight")
+    fixed = [tag for n in names if n not in ("business_area", "keywords") for tag in TAGGERS[n][0]()]
+    areas = business_area_tags() if "business_area" in names else F.array().cast("array<string>")
+    words = keywords() if "keywords" in names else F.array().cast("array<string>")
+    exploded = rows.select(*keep, (F.size(areas) + len(fixed)).alias("_before"), F.posexplode(
+        F.concat(F.array(*fixed).cast("array<string>"), areas, words)).alias("_at", "_item")).filter("_item is not null")
+    if "keywords" not in names:
+        return exploded.select(*keep, F.col("_item").alias("tag"), F.lit(1).alias("weight"))
+    is_word = F.col("_at") >= F.col("_before")
+    tags = exploded.select(
+        *keep, F.when(is_word, F.concat(F.lit(KEYWORD), "_item")).otherwise(F.col("_item")).alias("tag"),
+        F.lit(1).alias("weight"), F.when(is_word, F.col("_item")).alias("word"))
+    return remove_stop_words(tags.filter(keep_keyword(F.col("word"))), stop_words).select(*keep, "tag", "weight")
 
 
 def tag_events_custom(log: DataFrame, taggers: list[Column],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from datetime import datetime
 
 import pytest
@@ -13,6 +14,7 @@ from adtrail.functions.geohash import add_geohash, add_log_geohash
 from adtrail.functions.parse import lenient_double, lenient_int
 from adtrail.operators import geo as geo_operators
 from adtrail.operators import reports as R
+from adtrail.operators.identity import identity_vertices, log_links
 from adtrail.operators.tags import tag_events
 from adtrail.schema import MEASURE_COLUMNS
 from tests.helpers import make_log
@@ -120,6 +122,22 @@ def test_business_area_tags(spark):
     assert _tags(spark, rows, ["business_area"], cells=cells) == [("A", 1), ("B", 1)]
 
 
+def test_tags_and_links_are_exploded_in_generated_code(spark):
+    log = make_log(spark, [{"keywords": "alpha|beta", "imei": "a"}])
+    side = {"apps": spark.createDataFrame([("x", "X")], "appid string, appname string"),
+            "stop_words": spark.createDataFrame([("beta",)], "word string"),
+            "cells": spark.createDataFrame([("s00000", "P,,Q")], "geohash string, areas string")}
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (tag_events(log, **side), log_links(log), identity_vertices(log)):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            explosions = [line for line in plan.splitlines() if "Generate " in line]
+            assert explosions and all(re.search(r"\*\(\d+\) Generate", line) for line in explosions)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_geohash_examples(spark):
     pts = [("57.64911", "10.40744", "u4pruy"), ("39.9", "116.4", "wx4fbx"), ("x", "", "s00000"),
            ("90", "180", "zzzzzz"), (" 39.9 ", "116.4", "wx4fbx"), ("91", "0", None),
